@@ -33,3 +33,22 @@ def sf_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_views(sf_dir)
+
+
+@pytest.fixture(scope="session")
+def check(spark, data_root, duck):
+    """Compare a job with its reference SQL at sf0.01, or at sf0.1 when the
+    reference has no rows at the smaller scale."""
+    from tests.compare import assert_same, duck_rows
+
+    bigger = {}
+
+    def run(job, sql, rel=1e-9):
+        _, rows = duck_rows(duck, sql)
+        if rows:
+            return assert_same(job(spark, f"{data_root}/sf0.01"), duck, sql, rel=rel)
+        if "con" not in bigger:
+            bigger["con"] = duck_views(f"{data_root}/sf0.1")
+        return assert_same(job(spark, f"{data_root}/sf0.1"), bigger["con"], sql, rel=rel)
+
+    return run

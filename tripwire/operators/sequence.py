@@ -50,8 +50,10 @@ def with_previous(
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order_by)
     with_lag = bucketed.withColumn("_prev_in_bucket", F.lag(record).over(in_bucket))
     # The last row of each (key, bucket); ``max`` on a struct compares fields in
-    # order, and the ordering columns come first.
-    last = bucketed.groupBy(key, "_bucket").agg(F.max(record).alias("_last"))
+    # order, and the ordering columns come first.  Built from the windowed rows,
+    # which are already clustered by (key, bucket), so it adds no shuffle of the
+    # full rows: both branches read one exchange.
+    last = with_lag.groupBy(key, "_bucket").agg(F.max(record).alias("_last"))
     carry_in = last.select(
         key,
         "_bucket",
@@ -76,3 +78,30 @@ def login_sequence(logins: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """
     seq = with_previous(logins, "user_id", LOGIN_ORDER, carry)
     return seq.where(F.col("prev_login_id").isNull() | (F.col("prev_login_id") != F.col("login_id")))
+
+
+def fill_forward(
+    df: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    value: str,
+    out: str,
+    time_col: str | None = None,
+    bucket_micros: int = DAY_MICROS,
+) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` at or before each row among rows
+    of the same ``key`` in ``order_by`` order.  Busy keys are split by time
+    bucket exactly as in :func:`with_previous`."""
+    time_col = time_col or order_by[0]
+    order = F.struct(*[F.col(c) for c in order_by])
+    bucketed = df.withColumn("_bucket", time_bucket(time_col, bucket_micros))
+    running = Window.partitionBy(key, "_bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    filled = bucketed.withColumn("_ff_in", F.last(F.col(value), ignorenulls=True).over(running))
+    # One row per (key, bucket): the bucket's last non-null value, NULL if none.
+    last = filled.groupBy(key, "_bucket").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order)).alias("_last")
+    )
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = last.select(key, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    joined = filled.join(summary, [key, "_bucket"], "inner")
+    return joined.select(*[F.col(c) for c in df.columns], F.coalesce("_ff_in", "_carry").alias(out))
