@@ -29,11 +29,12 @@ def range_join(
     ts: str,
     lower_inclusive: bool = True,
     before: bool = False,
+    upper_inclusive: bool = True,
 ) -> DataFrame:
     """Inner join of ``events`` with ``rows`` on ``key`` where ``rows.ts`` lies in
     ``[events.start, events.start + width]``, or in ``[start - width, start]`` when
-    ``before`` is true (``(start - width, start]``-style bounds are set with
-    ``lower_inclusive``).  Column names other than ``key`` must not overlap."""
+    ``before`` is true.  ``lower_inclusive`` and ``upper_inclusive`` open either
+    end.  Column names other than ``key`` must not overlap."""
     w = micros(width)
     if w <= 0:
         raise ValueError("width must be positive")
@@ -61,7 +62,7 @@ def range_join(
         (F.col(f"_rj_e.{key}") == F.col("_rj_r._rj_key"))
         & (F.col("_rj_e._rj_bucket") == F.col("_rj_r._rj_row_bucket"))
         & low_ok
-        & (t <= F.col("_rj_e._rj_hi"))
+        & ((t <= F.col("_rj_e._rj_hi")) if upper_inclusive else (t < F.col("_rj_e._rj_hi")))
     )
     joined = ev.join(rw, cond, "inner")
     keep = [F.col(f"_rj_e.{c}") for c in events.columns]
