@@ -23,7 +23,7 @@ from tripwire.functions.time import epoch_micros, micros
 def range_join(
     events: DataFrame,
     rows: DataFrame,
-    key: str,
+    key: str | list[str],
     start: str,
     width: timedelta,
     ts: str,
@@ -34,7 +34,9 @@ def range_join(
     """Inner join of ``events`` with ``rows`` on ``key`` where ``rows.ts`` lies in
     ``[events.start, events.start + width]``, or in ``[start - width, start]`` when
     ``before`` is true.  ``lower_inclusive`` and ``upper_inclusive`` open either
-    end.  Column names other than ``key`` must not overlap."""
+    end.  ``key`` may be a list of columns.  Column names other than the keys
+    must not overlap."""
+    keys = [key] if isinstance(key, str) else list(key)
     w = micros(width)
     if w <= 0:
         raise ValueError("width must be positive")
@@ -51,20 +53,26 @@ def range_join(
         .withColumn("_rj_bucket", F.explode(F.sequence(first, last)))
         .alias("_rj_e")
     )
+    renamed = rows
+    for i, k in enumerate(keys):
+        renamed = renamed.withColumnRenamed(k, f"_rj_key{i}")
     rw = (
-        rows.withColumnRenamed(key, "_rj_key")
-        .withColumn("_rj_row_bucket", F.floor(epoch_micros(ts) / F.lit(w)).cast("bigint"))
+        renamed.withColumn("_rj_row_bucket", F.floor(epoch_micros(ts) / F.lit(w)).cast("bigint"))
         .alias("_rj_r")
     )
     t = F.col(f"_rj_r.{ts}")
     low_ok = (t >= F.col("_rj_e._rj_lo")) if lower_inclusive else (t > F.col("_rj_e._rj_lo"))
+    same_key = None
+    for i, k in enumerate(keys):
+        eq = F.col(f"_rj_e.{k}") == F.col(f"_rj_r._rj_key{i}")
+        same_key = eq if same_key is None else same_key & eq
     cond = (
-        (F.col(f"_rj_e.{key}") == F.col("_rj_r._rj_key"))
+        same_key
         & (F.col("_rj_e._rj_bucket") == F.col("_rj_r._rj_row_bucket"))
         & low_ok
         & ((t <= F.col("_rj_e._rj_hi")) if upper_inclusive else (t < F.col("_rj_e._rj_hi")))
     )
     joined = ev.join(rw, cond, "inner")
     keep = [F.col(f"_rj_e.{c}") for c in events.columns]
-    keep += [F.col(f"_rj_r.{c}") for c in rows.columns if c != key]
+    keep += [F.col(f"_rj_r.{c}") for c in rows.columns if c not in keys]
     return joined.select(*keep)

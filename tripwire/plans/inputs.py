@@ -32,3 +32,8 @@ def case_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def country_geo(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "country_geo")
+
+
+def deposits_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every deposit row as received, status reports and replays included."""
+    return read_table(spark, base_dir, "deposits")

@@ -245,3 +245,27 @@ def dormant_reactivation_gbp(spark: SparkSession, base_dir: str, **overrides) ->
 def dormant_reactivation_event_grain(spark: SparkSession, base_dir: str, **overrides) -> DataFrame:
     """As the daily queue, but each reactivation is judged on its own window."""
     return _run(spark, base_dir, replace(ReactivationRules(grain="event"), **overrides))
+
+
+TRIGGER_GRAIN = ReactivationRules(seed=False, grain="event")
+
+
+def reactivation_alerts(
+    logins: DataFrame,
+    deposits: DataFrame,
+    payment_methods: DataFrame,
+    rules: ReactivationRules = TRIGGER_GRAIN,
+) -> DataFrame:
+    """Trigger-grain alerts over the whole history: every reactivation judged on
+    its own window, with ``alert_date``, the trigger's calendar date."""
+    scored = scored_reactivations(logins, deposits, payment_methods, None, rules)
+    return scored.select(F.to_date("recent_login_datetime").alias("alert_date"), *REPORT_COLUMNS).select(
+        "alert_date", "login_id", "user_id", "recent_login_datetime", "deposit_count",
+        "failed_deposit_count", "new_card_count", "total_amount", "risk_score", "risk_tier",
+    )
+
+
+def whole_history_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reactivation_alerts(
+        inputs.logins(spark, base_dir), inputs.deposits(spark, base_dir), inputs.payment_methods(spark, base_dir)
+    )
