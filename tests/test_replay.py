@@ -1,0 +1,11 @@
+"""Point-in-time replay and whole-history alert tables against reference SQL."""
+
+from tripwire.plans import incremental, incremental_sql, replay, replay_sql
+
+
+def test_point_in_time_replay(check):
+    check(replay.point_in_time_replay, replay_sql.POINT_IN_TIME_REPLAY_SQL)
+
+
+def test_daily_fingerprint_alerts(check):
+    check(incremental.daily_fingerprint_alerts, incremental_sql.DAILY_FINGERPRINT_ALERTS_SQL)

@@ -1,0 +1,30 @@
+"""Reference SQL (DuckDB dialect) for the whole-history daily alert tables."""
+
+from tripwire.plans.reactivation_sql import WHOLE_HISTORY_ALERTS_SQL
+
+DAILY_REACTIVATION_ALERTS_SQL = WHOLE_HISTORY_ALERTS_SQL
+
+DAILY_FINGERPRINT_ALERTS_SQL = """
+WITH l AS (SELECT DISTINCT login_id, user_id, login_datetime, iso2, device_type FROM logins),
+d AS (
+  SELECT * FROM deposits
+  QUALIFY row_number() OVER (PARTITION BY deposit_id
+                             ORDER BY (status <> 'pending') DESC, status DESC) = 1),
+s AS (SELECT *, lag(login_datetime) OVER w AS prev_dt, lag(iso2) OVER w AS prev_iso2,
+             lag(device_type) OVER w AS prev_device
+      FROM l WINDOW w AS (PARTITION BY user_id ORDER BY login_datetime, login_id)),
+t AS (SELECT *, date_diff('hour', prev_dt, login_datetime) AS login_gap FROM s
+      WHERE iso2 <> prev_iso2 AND device_type <> prev_device
+        AND date_diff('hour', prev_dt, login_datetime) < 24)
+SELECT CAST(t.login_datetime AS DATE) AS alert_date, t.login_id, t.user_id, t.login_datetime,
+       t.iso2 AS current_iso2, t.prev_iso2, t.device_type AS current_device, t.prev_device,
+       CAST(t.login_gap AS BIGINT) AS login_gap,
+       count(d.deposit_id) FILTER (WHERE d.status = 'approved') AS approved_dep_count,
+       count(d.deposit_id) FILTER (WHERE d.status = 'failed') AS failed_dep_count,
+       CAST(coalesce(sum(d.amount) FILTER (WHERE d.status = 'approved'), 0) AS DECIMAL(20, 2))
+         AS actual_total_deposit,
+       CAST(coalesce(sum(d.amount), 0) AS DECIMAL(20, 2)) AS total_attempted_deposit
+FROM t LEFT JOIN d ON d.user_id = t.user_id
+  AND d.dep_datetime BETWEEN t.login_datetime AND t.login_datetime + INTERVAL 30 MINUTE
+GROUP BY ALL
+"""

@@ -117,7 +117,9 @@ def card_matches(
     return matched.join(pm, ["user_id", "dep_card"], "left")
 
 
-def card_activity(matches: DataFrame, window: timedelta, grain: str = "user") -> DataFrame:
+def card_activity(
+    matches: DataFrame, window: timedelta, grain: str = "user", by: tuple[str, ...] = ()
+) -> DataFrame:
     """Deposit and card counts per user (``grain="user"``) or per trigger
     (``grain="event"``).  A card is *previous* when registered before the
     deposit's trigger and *new* when registered inside the trigger's window."""
@@ -125,7 +127,7 @@ def card_activity(matches: DataFrame, window: timedelta, grain: str = "user") ->
     reg = F.col("registered_at")
     previous = F.when(reg < t, F.col("card"))
     new = F.when(reg.between(t, plus(t, window)), F.col("card"))
-    keys = ["user_id"] if grain == "user" else ["user_id", "login_id"]
+    keys = [*by, "user_id"] if grain == "user" else [*by, "user_id", "login_id"]
     return matches.groupBy(*keys).agg(
         F.count("deposit_id").alias("deposit_count"),
         F.count_if(F.col("dep_status") == "failed").alias("failed_deposit_count"),
@@ -135,9 +137,11 @@ def card_activity(matches: DataFrame, window: timedelta, grain: str = "user") ->
     )
 
 
-def new_card_candidates(triggers: DataFrame, activity: DataFrame, grain: str = "user") -> DataFrame:
+def new_card_candidates(
+    triggers: DataFrame, activity: DataFrame, grain: str = "user", by: tuple[str, ...] = ()
+) -> DataFrame:
     """Triggers whose user (or own window) deposited only with newly added cards."""
-    keys = ["user_id"] if grain == "user" else ["user_id", "login_id"]
+    keys = [*by, "user_id"] if grain == "user" else [*by, "user_id", "login_id"]
     eligible = activity.where(
         (F.col("deposit_count") >= 1) & (F.col("previous_card_count") == 0) & (F.col("new_card_count") >= 1)
     )
@@ -164,7 +168,9 @@ def risk_tier(score: Column, high: int = 6, medium: int = 4) -> Column:
     return F.when(score >= high, "high").when(score >= medium, "medium").otherwise("monitoring")
 
 
-def score_candidates(candidates: DataFrame, high: int = 6, medium: int = 4) -> DataFrame:
+def score_candidates(
+    candidates: DataFrame, high: int = 6, medium: int = 4, by: tuple[str, ...] = ()
+) -> DataFrame:
     scored = candidates.withColumn(
         "risk_score",
         risk_score(
@@ -174,7 +180,9 @@ def score_candidates(candidates: DataFrame, high: int = 6, medium: int = 4) -> D
             F.col("failed_deposit_count"),
         ),
     )
-    return scored.withColumn("risk_tier", risk_tier(F.col("risk_score"), high, medium)).select(*REPORT_COLUMNS)
+    return scored.withColumn("risk_tier", risk_tier(F.col("risk_score"), high, medium)).select(
+        *by, *REPORT_COLUMNS
+    )
 
 
 def scored_reactivations(
