@@ -19,6 +19,7 @@ CASES = [
     (co, cos, "top_risky_users"),
     (co, cos, "threshold_calibration_grid"),
     (co, cos, "reactivation_card_reuse"),
+    (co, cos, "confirmed_case_recall"),
     (dr, drs, "multi_horizon_draining"),
     (dr, drs, "stored_vs_new_card_draining"),
     (lk, lks, "shared_card_accounts"),

@@ -36,3 +36,17 @@ def current_deposits(deposits: DataFrame) -> DataFrame:
 def distinct_logins(logins: DataFrame) -> DataFrame:
     """One row per ``login_id``; copies of a login are identical, so any one will do."""
     return logins.dropDuplicates(["login_id"])
+
+
+def current_deposits_of(deposit_rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The current state of every deposit that has a row for one of ``users``.
+
+    A job that needs the deposits of a few users resolves only their deposits:
+    the ids come from rows of those users, and every row of those ids (whatever
+    user it names) takes part, so each deposit gets exactly the state
+    :func:`current_deposits` would give it.  The two semi joins read a small
+    key set, which adaptive execution broadcasts when it is small enough.
+    """
+    keys = users.select("user_id").distinct()
+    ids = deposit_rows.join(keys, "user_id", "left_semi").select("deposit_id").distinct()
+    return current_deposits(deposit_rows.join(ids, "deposit_id", "left_semi"))

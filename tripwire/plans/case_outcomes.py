@@ -175,3 +175,37 @@ def reactivation_card_reuse(
     return pairs.groupBy("user_id", F.col("card").alias("card_number_masked"), F.col("t").alias("first_return")).agg(
         F.min("next_t").alias("next_return")
     )
+
+
+def confirmed_case_recall(spark: SparkSession, base_dir: str, horizon: timedelta = timedelta(days=90)) -> DataFrame:
+    """Per case source: confirmed takeover cases, and how many of them were
+    preceded within 90 days (up to the opening time) by a reactivation alert or a
+    fingerprint-change trigger of the same account -- the detectors' recall."""
+    from tripwire.plans.incremental import daily_fingerprint_alerts
+
+    cases = inputs.case_reviews(spark, base_dir).where(F.col("outcome") == CONFIRMED).select(
+        "case_id", "user_id", "source", "opened_at"
+    )
+    reactivations = whole_history_alerts(spark, base_dir).select(
+        "user_id", F.col("recent_login_datetime").alias("signal_at"), F.lit("reactivation").alias("detector")
+    )
+    fingerprints = daily_fingerprint_alerts(spark, base_dir).select(
+        "user_id", F.col("login_datetime").alias("signal_at"), F.lit("fingerprint").alias("detector")
+    )
+    signals = reactivations.unionByName(fingerprints)
+    hits = range_join(cases, signals, "user_id", "opened_at", horizon, "signal_at", before=True)
+    per_case = hits.groupBy("case_id").agg(
+        F.max(F.col("detector") == "reactivation").alias("by_reactivation"),
+        F.max(F.col("detector") == "fingerprint").alias("by_fingerprint"),
+    )
+    joined = cases.join(per_case, "case_id", "left")
+
+    def caught(c):
+        return F.coalesce(F.col(c), F.lit(False))
+
+    return joined.groupBy("source").agg(
+        F.count("*").alias("confirmed_cases"),
+        F.count_if(caught("by_reactivation")).alias("caught_by_reactivation"),
+        F.count_if(caught("by_fingerprint")).alias("caught_by_fingerprint"),
+        F.count_if(caught("by_reactivation") | caught("by_fingerprint")).alias("caught_by_either"),
+    )

@@ -93,3 +93,24 @@ SELECT n.user_id, n.card AS card_number_masked, n.t AS first_return, min(u.t) AS
 FROM new n JOIN used u ON u.user_id = n.user_id AND u.card = n.card AND u.t > n.t
 GROUP BY 1, 2, 3
 """
+
+CONFIRMED_CASE_RECALL_SQL = f"""
+WITH r AS (SELECT user_id, recent_login_datetime AS signal_at FROM ({WHOLE_HISTORY_ALERTS_SQL})),
+l AS (SELECT DISTINCT login_id, user_id, login_datetime, iso2, device_type FROM logins),
+s AS (SELECT *, lag(login_datetime) OVER w AS prev_dt, lag(iso2) OVER w AS prev_iso2,
+             lag(device_type) OVER w AS prev_device
+      FROM l WINDOW w AS (PARTITION BY user_id ORDER BY login_datetime, login_id)),
+f AS (SELECT user_id, login_datetime AS signal_at FROM s
+      WHERE iso2 <> prev_iso2 AND device_type <> prev_device
+        AND date_diff('hour', prev_dt, login_datetime) < 24),
+c AS (SELECT case_id, user_id, source, opened_at,
+             EXISTS (SELECT 1 FROM r WHERE r.user_id = k.user_id
+                     AND r.signal_at BETWEEN k.opened_at - INTERVAL 90 DAY AND k.opened_at) AS by_r,
+             EXISTS (SELECT 1 FROM f WHERE f.user_id = k.user_id
+                     AND f.signal_at BETWEEN k.opened_at - INTERVAL 90 DAY AND k.opened_at) AS by_f
+      FROM case_reviews k WHERE outcome = 'confirmed_ato')
+SELECT source, count(*) AS confirmed_cases, count(*) FILTER (WHERE by_r) AS caught_by_reactivation,
+       count(*) FILTER (WHERE by_f) AS caught_by_fingerprint,
+       count(*) FILTER (WHERE by_r OR by_f) AS caught_by_either
+FROM c GROUP BY source
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.time import elapsed_whole_hours, hour_boundary_gap, ts_lit
 from tripwire.operators.activity import active_users, histories_of
+from tripwire.operators.dedupe import current_deposits_of
 from tripwire.operators.range_join import range_join
 from tripwire.operators.sequence import login_sequence
 from tripwire.plans import inputs
@@ -123,21 +124,29 @@ def attach_outcomes(triggers: DataFrame, outcomes: DataFrame, grain: str = "user
 
 
 def fingerprint_report(
-    logins: DataFrame, deposits: DataFrame, rules: FingerprintRules = FingerprintRules()
+    logins: DataFrame, deposits: DataFrame, rules: FingerprintRules = FingerprintRules(), resolved: bool = True
 ) -> DataFrame:
-    """Trigger rows with their deposit outcomes.  ``deposits`` holds one row per deposit."""
+    """Trigger rows with their deposit outcomes.  ``deposits`` holds one row per
+    deposit, or with ``resolved=False`` the raw feed rows, of which only the
+    deposits of users with a trigger are resolved."""
     if rules.seed:
         logins = histories_of(logins, active_users(logins, rules.as_of, rules.lookback))
     triggers = fingerprint_triggers(logins, rules.gap_mode, rules.max_gap_hours)
     if rules.recent_only:
         cutoff = ts_lit(rules.as_of) - F.lit(rules.lookback)
         triggers = triggers.where(F.col("last_login") > cutoff)
+    if not resolved:
+        deposits = current_deposits_of(deposits, triggers)
     outcomes = deposit_outcomes(post_login_deposits(triggers, deposits, rules.window), rules.grain)
     return attach_outcomes(triggers, outcomes, rules.grain)
 
 
+DEPOSIT_COLUMNS = ["deposit_id", "user_id", "status", "amount", "dep_datetime"]
+
+
 def _run(spark: SparkSession, base_dir: str, rules: FingerprintRules) -> DataFrame:
-    report = fingerprint_report(inputs.logins(spark, base_dir), inputs.deposits(spark, base_dir), rules)
+    deposit_rows = inputs.deposits_raw(spark, base_dir).select(*DEPOSIT_COLUMNS)
+    report = fingerprint_report(inputs.logins(spark, base_dir), deposit_rows, rules, resolved=False)
     cols = REPORT_COLUMNS if rules.grain == "user" else ["login_id", *REPORT_COLUMNS]
     return report.select(*cols)
 
@@ -161,3 +170,10 @@ def tokenized_card_abuse_recent_only(spark: SparkSession, base_dir: str, **overr
 def tokenized_card_abuse_event_grain(spark: SparkSession, base_dir: str, **overrides) -> DataFrame:
     """As the daily overview, each trigger with its own window's deposits and login id."""
     return _run(spark, base_dir, replace(FingerprintRules(grain="event"), **overrides))
+
+
+def write_overview(report: DataFrame, path: str, as_of: str) -> str:
+    """Store the overview of one ``as_of``, replacing an earlier run for the same time."""
+    from tripwire.sources.sinks import write_run
+
+    return write_run(report, path, "as_of", as_of)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.time import month_gap, plus, ts_lit
 from tripwire.operators.activity import active_users, histories_of
+from tripwire.operators.dedupe import current_deposits_of
 from tripwire.operators.range_join import range_join
 from tripwire.operators.sequence import login_sequence
 from tripwire.plans import inputs
@@ -191,10 +192,13 @@ def scored_reactivations(
     payment_methods: DataFrame,
     users: DataFrame | None = None,
     rules: ReactivationRules = ReactivationRules(),
+    resolved: bool = True,
 ) -> DataFrame:
     """The review queue: one row per qualifying trigger, scored and tiered.
 
-    ``deposits`` must hold one row per deposit (see ``current_deposits``).
+    ``deposits`` holds one row per deposit (see ``current_deposits``), or, with
+    ``resolved=False``, the raw feed rows; then only the deposits of users with
+    a trigger are resolved.
     """
     if rules.seed:
         seed = active_users(logins, rules.as_of, rules.lookback, users, rules.country)
@@ -204,6 +208,8 @@ def scored_reactivations(
     if rules.recent_only:
         cutoff = ts_lit(rules.as_of) - F.lit(rules.lookback)
         triggers = triggers.where(F.col("recent_login_datetime") > cutoff)
+    if not resolved:
+        deposits = current_deposits_of(deposits, triggers)
     matches = card_matches(
         triggers, deposits, payment_methods, rules.window, rules.card_methods, rules.card_key, rules.amount_col
     )
@@ -217,13 +223,18 @@ def review_queue(scored: DataFrame) -> DataFrame:
     return scored.orderBy(F.desc("risk_score"), "user_id", "recent_login_datetime", "login_id")
 
 
+DEPOSIT_COLUMNS = ["deposit_id", "user_id", "status", "amount", "amount_gbp", "payment_method",
+                   "card_number_masked", "pm_id", "dep_datetime"]
+
+
 def _run(spark: SparkSession, base_dir: str, rules: ReactivationRules) -> DataFrame:
     scored = scored_reactivations(
         inputs.logins(spark, base_dir),
-        inputs.deposits(spark, base_dir),
+        inputs.deposits_raw(spark, base_dir).select(*DEPOSIT_COLUMNS),
         inputs.payment_methods(spark, base_dir),
         inputs.users(spark, base_dir),
         rules,
+        resolved=False,
     )
     return review_queue(scored)
 
@@ -263,10 +274,11 @@ def reactivation_alerts(
     deposits: DataFrame,
     payment_methods: DataFrame,
     rules: ReactivationRules = TRIGGER_GRAIN,
+    resolved: bool = True,
 ) -> DataFrame:
     """Trigger-grain alerts over the whole history: every reactivation judged on
     its own window, with ``alert_date``, the trigger's calendar date."""
-    scored = scored_reactivations(logins, deposits, payment_methods, None, rules)
+    scored = scored_reactivations(logins, deposits, payment_methods, None, rules, resolved)
     return scored.select(F.to_date("recent_login_datetime").alias("alert_date"), *REPORT_COLUMNS).select(
         "alert_date", "login_id", "user_id", "recent_login_datetime", "deposit_count",
         "failed_deposit_count", "new_card_count", "total_amount", "risk_score", "risk_tier",
@@ -274,6 +286,14 @@ def reactivation_alerts(
 
 
 def whole_history_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    deposits = inputs.deposits_raw(spark, base_dir).select(*DEPOSIT_COLUMNS)
     return reactivation_alerts(
-        inputs.logins(spark, base_dir), inputs.deposits(spark, base_dir), inputs.payment_methods(spark, base_dir)
+        inputs.logins(spark, base_dir), deposits, inputs.payment_methods(spark, base_dir), resolved=False
     )
+
+
+def write_queue(queue: DataFrame, path: str, as_of: str) -> str:
+    """Store the queue of one ``as_of``, replacing an earlier run for the same time."""
+    from tripwire.sources.sinks import write_run
+
+    return write_run(queue, path, "as_of", as_of)
