@@ -25,6 +25,7 @@ from tripwire.operators.dedupe import current_deposits_of
 from tripwire.operators.range_join import range_join
 from tripwire.operators.sequence import login_sequence
 from tripwire.plans import inputs
+from tripwire.session import materialize
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -39,6 +40,7 @@ class FingerprintRules:
     grain: str = "user"  # or "event"
     recent_only: bool = False
     seed: bool = True
+    materialize: bool = True  # checkpoint the triggers, which the plan reads three times
 
 
 REPORT_COLUMNS = [
@@ -135,6 +137,8 @@ def fingerprint_report(
     if rules.recent_only:
         cutoff = ts_lit(rules.as_of) - F.lit(rules.lookback)
         triggers = triggers.where(F.col("last_login") > cutoff)
+    if rules.materialize:
+        triggers = materialize(triggers)
     if not resolved:
         deposits = current_deposits_of(deposits, triggers)
     outcomes = deposit_outcomes(post_login_deposits(triggers, deposits, rules.window), rules.grain)

@@ -27,6 +27,7 @@ from tripwire.operators.dedupe import current_deposits_of
 from tripwire.operators.range_join import range_join
 from tripwire.operators.sequence import login_sequence
 from tripwire.plans import inputs
+from tripwire.session import materialize
 
 CARD_METHODS = ("debit card", "credit card")
 
@@ -46,6 +47,7 @@ class ReactivationRules:
     seed: bool = True  # False: every user's whole history, no active-user seed
     high: int = 6
     medium: int = 4
+    materialize: bool = True  # checkpoint the triggers, which the plan reads three times
 
 
 REPORT_COLUMNS = [
@@ -208,6 +210,8 @@ def scored_reactivations(
     if rules.recent_only:
         cutoff = ts_lit(rules.as_of) - F.lit(rules.lookback)
         triggers = triggers.where(F.col("recent_login_datetime") > cutoff)
+    if rules.materialize:
+        triggers = materialize(triggers)
     if not resolved:
         deposits = current_deposits_of(deposits, triggers)
     matches = card_matches(

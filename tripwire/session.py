@@ -13,6 +13,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tripw
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -48,3 +49,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     import uuid
 
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
+    shared checkpoint folder.  Used for small intermediate results (such as a
+    detector's triggers) that a plan reads several times; later stages read the
+    checkpoint files instead of recomputing, and a lost executor does not force
+    the upstream shuffles to rerun."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
