@@ -68,13 +68,16 @@ def ingest_account_tables(spark: SparkSession, base_dir: str, out_dir: str) -> D
             "overwrite"
         ).parquet(f"{out}/tables/{name}")
         rows.where(F.col("rule").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-        loaded = spark.read.parquet(f"{out}/tables/{name}")
-        quarantined = spark.read.parquet(f"{out}/quarantine/{name}")
+        loaded = spark.read.parquet(f"{out}/tables/{name}").select(F.lit("loaded").alias("part"))
+        quarantined = spark.read.parquet(f"{out}/quarantine/{name}").select(F.lit("quarantined").alias("part"))
+        read = rows.select(F.lit("read").alias("part"))
+        counts = read.unionByName(quarantined).unionByName(loaded)
         reports.append(
-            rows.agg(F.count("*").alias("rows_read"))
-            .crossJoin(quarantined.agg(F.count("*").alias("rows_quarantined")))
-            .crossJoin(loaded.agg(F.count("*").alias("rows_loaded")))
-            .select(F.lit(name).alias("table_name"), "rows_read", "rows_quarantined", "rows_loaded")
+            counts.agg(
+                F.count_if(F.col("part") == "read").alias("rows_read"),
+                F.count_if(F.col("part") == "quarantined").alias("rows_quarantined"),
+                F.count_if(F.col("part") == "loaded").alias("rows_loaded"),
+            ).select(F.lit(name).alias("table_name"), "rows_read", "rows_quarantined", "rows_loaded")
         )
     reduce(DataFrame.unionByName, reports).coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report").select(*REPORT_COLUMNS)
