@@ -108,7 +108,8 @@ def threshold_calibration_grid(
         "user_id", "login_id", F.col("login_datetime").alias("t"),
         month_gap("prev_login_datetime", "login_datetime").alias("gap"),
     ).where(F.col("gap") >= min(min_months))
-    deps = inputs.deposits(spark, base_dir).where(F.col("payment_method").isin(*CARD_METHODS)).select(
+    deps = inputs.deposits(spark, base_dir, ["user_id", "payment_method", "dep_datetime", "card_number_masked"])
+    deps = deps.where(F.col("payment_method").isin(*CARD_METHODS)).select(
         "user_id", "deposit_id", "dep_datetime", F.col("card_number_masked").alias("dep_card")
     )
     widest = timedelta(hours=max(window_hours))
@@ -161,7 +162,7 @@ def reactivation_card_reuse(
     returns = seq.where(month_gap("prev_login_datetime", "login_datetime") >= min_months).select(
         "user_id", F.col("login_datetime").alias("t")
     ).distinct()
-    card_deps = inputs.deposits(spark, base_dir).where(
+    card_deps = inputs.deposits(spark, base_dir, ["user_id", "payment_method", "card_number_masked", "dep_datetime"]).where(
         F.col("payment_method").isin(*CARD_METHODS) & F.col("card_number_masked").isNotNull()
     ).select("user_id", F.col("card_number_masked").alias("card"), F.col("dep_datetime"))
     used = range_join(returns, card_deps, "user_id", "t", window, "dep_datetime").select("user_id", "t", "card").distinct()

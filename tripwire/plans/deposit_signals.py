@@ -25,7 +25,7 @@ LOGIN_REF_TYPE = "struct<login_datetime:timestamp_ntz,login_id:bigint,iso2:strin
 
 def deposit_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily deposit counts and amounts per currency and status, as stored."""
-    deps = inputs.deposits(spark, base_dir)
+    deps = inputs.deposits(spark, base_dir, ["dep_datetime", "currency", "amount", "amount_gbp"])
     return deps.groupBy(F.to_date("dep_datetime").alias("dep_date"), "currency", "status").agg(
         F.count("*").alias("deposits"),
         F.sum("amount").alias("amount"),
@@ -35,7 +35,7 @@ def deposit_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_method_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly attempts, failures and failure rate per payment method."""
-    deps = inputs.deposits(spark, base_dir)
+    deps = inputs.deposits(spark, base_dir, ["dep_datetime", "payment_method"])
     return deps.groupBy(month_start("dep_datetime").alias("month_start"), "payment_method").agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("status") == "failed").alias("failed"),
@@ -46,7 +46,7 @@ def payment_method_failure_rates(spark: SparkSession, base_dir: str) -> DataFram
 def deposit_velocity_1h(spark: SparkSession, base_dir: str, span: timedelta = timedelta(hours=1)) -> DataFrame:
     """For each deposit, the same user's deposits (itself included) in the hour up
     to it: their number, failures and total in pounds."""
-    deps = inputs.deposits(spark, base_dir)
+    deps = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "amount_gbp"])
     anchors = deps.select("user_id", "deposit_id", "dep_datetime")
     others = deps.select(
         "user_id", F.col("deposit_id").alias("o_id"), F.col("dep_datetime").alias("o_ts"),
@@ -63,7 +63,7 @@ def deposit_velocity_1h(spark: SparkSession, base_dir: str, span: timedelta = ti
 def failed_deposit_bursts(spark: SparkSession, base_dir: str, min_run: int = 3) -> DataFrame:
     """Runs of ``min_run`` or more consecutive failed deposits by one user, in
     (dep_datetime, deposit_id) order."""
-    deps = inputs.deposits(spark, base_dir).select(
+    deps = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "card_number_masked"]).select(
         "user_id", "deposit_id", "dep_datetime", "status", "card_number_masked"
     )
     order = ["dep_datetime", "deposit_id"]
@@ -96,7 +96,7 @@ def success_after_failures(
 ) -> DataFrame:
     """Approved deposits preceded by two or more failures of the same user in the
     ten minutes before (the approved deposit's own time excluded)."""
-    deps = inputs.deposits(spark, base_dir)
+    deps = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "amount", "card_number_masked"])
     approved = deps.where(F.col("status") == "approved").select(
         "user_id", "deposit_id", "dep_datetime", "amount"
     )
@@ -113,7 +113,7 @@ def success_after_failures(
 
 def unregistered_card_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Card deposits whose masked number the user never registered."""
-    deps = inputs.deposits(spark, base_dir).where(
+    deps = inputs.deposits(spark, base_dir, ["user_id", "payment_method", "card_number_masked", "amount", "dep_datetime"]).where(
         F.col("payment_method").isin(*CARD_METHODS) & F.col("card_number_masked").isNotNull()
     )
     registered = inputs.payment_methods(spark, base_dir).select("user_id", "card_number_masked")
@@ -124,7 +124,7 @@ def unregistered_card_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deposit_currency_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deposits in a currency other than that of the account's home country."""
-    deps = inputs.deposits(spark, base_dir)
+    deps = inputs.deposits(spark, base_dir, ["user_id", "currency", "amount"])
     users = inputs.users(spark, base_dir).select("user_id", "country")
     # The country table is a fixed list of countries, so it is broadcast.
     geo = F.broadcast(
@@ -137,7 +137,7 @@ def deposit_currency_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unverified_kyc_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deposit totals of accounts whose identity check is not complete."""
-    deps = inputs.deposits(spark, base_dir)
+    deps = inputs.deposits(spark, base_dir, ["user_id", "amount_gbp", "dep_datetime"])
     users = inputs.users(spark, base_dir).where(F.col("kyc_status") != "verified").select("user_id", "kyc_status")
     approved = F.col("status") == "approved"
     per_user = deps.groupBy("user_id").agg(
@@ -153,7 +153,7 @@ def unverified_kyc_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def card_first_use_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """How soon after registration each instrument was first used for a deposit."""
-    deps = inputs.deposits(spark, base_dir).where(F.col("pm_id").isNotNull())
+    deps = inputs.deposits(spark, base_dir, ["pm_id", "dep_datetime"]).where(F.col("pm_id").isNotNull())
     uses = deps.groupBy("pm_id").agg(F.min("dep_datetime").alias("first_deposit"), F.count("*").alias("deposits"))
     pm = inputs.payment_methods(spark, base_dir).select("pm_id", "user_id", "registered_at")
     out = pm.join(uses, "pm_id", "left")
@@ -166,7 +166,7 @@ def card_first_use_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unverified_instrument_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approved deposits on instruments whose verification failed, per user and month."""
-    deps = inputs.deposits(spark, base_dir).where(
+    deps = inputs.deposits(spark, base_dir, ["user_id", "pm_verification", "dep_datetime", "amount_gbp", "card_number_masked"]).where(
         (F.col("status") == "approved") & (F.col("pm_verification") == F.lit(False))
     )
     return deps.groupBy("user_id", month_start("dep_datetime").alias("month_start")).agg(
@@ -183,7 +183,7 @@ def deposit_login_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     before deposits at equal times, and the latest login is carried forward with
     the skew-safe :func:`fill_forward`.
     """
-    deps = inputs.deposits(spark, base_dir).select("deposit_id", "user_id", "dep_datetime")
+    deps = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime"]).select("deposit_id", "user_id", "dep_datetime")
     logins = inputs.logins(spark, base_dir)
     login_rec = F.struct("login_datetime", "login_id", "iso2", "device_type")
     no_login = F.lit(None).cast(LOGIN_REF_TYPE)
@@ -225,7 +225,7 @@ def new_device_high_value_deposits(
     device the user never used before."""
     logins = inputs.logins(spark, base_dir)
     new = new_device_logins(logins).select("user_id", "login_id", "login_datetime", "device_id")
-    deps = inputs.deposits(spark, base_dir).where(
+    deps = inputs.deposits(spark, base_dir, ["user_id", "amount_gbp", "dep_datetime"]).where(
         (F.col("status") == "approved") & (F.col("amount_gbp") >= F.lit(min_gbp).cast("decimal(10,2)"))
     ).select("user_id", "deposit_id", "amount_gbp", "dep_datetime")
     pairs = range_join(new, deps, "user_id", "login_datetime", span, "dep_datetime")

@@ -25,7 +25,7 @@ def multi_horizon_draining(spark: SparkSession, base_dir: str, horizons=HORIZONS
     """Approved deposit counts and amounts within 30 minutes, 2, 6 and 24 hours
     of each trigger; one join at the widest horizon serves all of them."""
     triggers = fingerprint_triggers(inputs.logins(spark, base_dir)).select("user_id", "login_id", "last_login")
-    approved = inputs.deposits(spark, base_dir).where(F.col("status") == "approved").select(
+    approved = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "amount"]).where(F.col("status") == "approved").select(
         "user_id", "deposit_id", "dep_datetime", "amount"
     )
     widest = max(h for _, h in horizons)
@@ -54,7 +54,7 @@ def stored_vs_new_card_draining(
     """Split each trigger's next 30 minutes of deposits between cards stored
     before the login, cards added after it, and the rest."""
     triggers = fingerprint_triggers(inputs.logins(spark, base_dir)).select("user_id", "login_id", "last_login")
-    deps = inputs.deposits(spark, base_dir).select(
+    deps = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "amount", "card_number_masked"]).select(
         "user_id", "deposit_id", "dep_datetime", "amount", F.col("card_number_masked").alias("dep_card")
     )
     pairs = range_join(triggers, deps, "user_id", "last_login", window, "dep_datetime")

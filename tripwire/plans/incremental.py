@@ -80,7 +80,9 @@ def daily_fingerprint_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trigger-grain fingerprint alerts over the whole history, by alert date:
     the union of every daily run, computed in one pass."""
     return fingerprint_alert_rows(
-        inputs.logins(spark, base_dir), inputs.deposits(spark, base_dir), FingerprintRules(seed=False, grain="event")
+        inputs.logins(spark, base_dir),
+        inputs.deposits(spark, base_dir, ["user_id", "amount", "dep_datetime"]),
+        FingerprintRules(seed=False, grain="event"),
     )
 
 

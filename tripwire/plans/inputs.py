@@ -13,9 +13,13 @@ def logins(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "logins")
 
 
-def deposits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per deposit: its current state."""
-    return current_deposits(read_table(spark, base_dir, "deposits"))
+def deposits(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per deposit: its current state.  Naming the ``columns`` a job
+    needs keeps the others out of the shuffle that resolves the replays."""
+    rows = read_table(spark, base_dir, "deposits")
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys(["deposit_id", "status", *columns]))
+    return current_deposits(rows)
 
 
 def payment_methods(spark: SparkSession, base_dir: str) -> DataFrame:

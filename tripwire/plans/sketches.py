@@ -93,7 +93,7 @@ def approx_card_testing_ips(spark: SparkSession, base_dir: str, min_cards: int =
 def approx_deposit_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact deposit counts and approximate median, 95th and 99th percentile
     amounts per currency and payment method."""
-    deps = inputs.deposits(spark, base_dir)
+    deps = inputs.deposits(spark, base_dir, ["currency", "payment_method", "amount"])
     q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     return deps.groupBy("currency", "payment_method").agg(F.count("*").alias("deposits"), q.alias("_q")).select(
         "currency", "payment_method", "deposits",
