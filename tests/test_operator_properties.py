@@ -73,3 +73,33 @@ def test_range_join_equals_brute_force(spark, events, rows, minutes, before):
         lo, hi = (t1 - width, t1) if before else (t1, t1 + width)
         expected += [(i1, i2) for k2, t2, i2, _ in rw_data if k1 == k2 and lo <= t2 <= hi]
     assert got == sorted(expected)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(anchors=rows_strategy, rows=rows_strategy, start=st.sampled_from([-90, -30, 0]),
+       length=st.sampled_from([0, 30, 24 * 60]), end_inclusive=st.booleans())
+def test_window_totals_equal_brute_force(spark, anchors, rows, start, length, end_inclusive):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from tripwire.operators.window_totals import window_totals
+
+    an, an_data = _frame(spark, anchors)
+    rw, rw_data = _frame(spark, rows)
+    rw = rw.withColumn("amount", (F.col("id") % 7 + F.lit(Decimal("0.25"))).cast("decimal(10,2)"))
+    lo, hi = timedelta(minutes=start), timedelta(minutes=start + length)
+    values = {"n": F.lit(1).cast("bigint"), "a_n": (F.col("v") == "a").cast("bigint"), "amt": F.col("amount")}
+    out = window_totals(an, "id", "ts", rw, "k", "ts", values, lo, hi, end_inclusive)
+    got = {r.id: (r.n, r.a_n, r.amt) for r in out.collect()}
+    expected = {}
+    for k1, t1, i1, _ in an_data:
+        inside = [
+            (i2, v2) for k2, t2, i2, v2 in rw_data
+            if k1 == k2 and t1 + lo <= t2 and (t2 <= t1 + hi if end_inclusive else t2 < t1 + hi)
+        ]
+        expected[i1] = (len(inside), sum(1 for _, v in inside if v == "a"),
+                        sum((Decimal(i % 7) + Decimal("0.25") for i, _ in inside), Decimal("0")))
+    assert set(got) == set(expected)
+    for i, (n, a_n, amt) in expected.items():
+        assert got[i][0] == n and got[i][1] == a_n and Decimal(got[i][2]) == amt

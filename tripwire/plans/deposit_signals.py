@@ -15,6 +15,7 @@ from tripwire.functions.time import elapsed_minutes, elapsed_seconds, month_star
 from tripwire.operators.dedupe import distinct_logins
 from tripwire.operators.range_join import range_join
 from tripwire.operators.sequence import fill_forward, with_previous
+from tripwire.operators.window_totals import window_totals
 from tripwire.plans import inputs
 from tripwire.plans.login_profiles import first_occurrences
 from tripwire.plans.reactivation import CARD_METHODS
@@ -45,18 +46,19 @@ def payment_method_failure_rates(spark: SparkSession, base_dir: str) -> DataFram
 
 def deposit_velocity_1h(spark: SparkSession, base_dir: str, span: timedelta = timedelta(hours=1)) -> DataFrame:
     """For each deposit, the same user's deposits (itself included) in the hour up
-    to it: their number, failures and total in pounds."""
+    to it: their number, failures and total in pounds.  Computed from running
+    totals per user, so a burst of deposits costs no pairwise join."""
     deps = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "amount_gbp"])
-    anchors = deps.select("user_id", "deposit_id", "dep_datetime")
-    others = deps.select(
-        "user_id", F.col("deposit_id").alias("o_id"), F.col("dep_datetime").alias("o_ts"),
-        F.col("status").alias("o_status"), F.col("amount_gbp").alias("o_gbp"),
-    )
-    pairs = range_join(anchors, others, "user_id", "dep_datetime", span, "o_ts", before=True)
-    return pairs.groupBy("deposit_id", "user_id", "dep_datetime").agg(
-        F.count("*").alias("deposits_1h"),
-        F.count_if(F.col("o_status") == "failed").alias("failed_1h"),
-        F.sum("o_gbp").cast(MONEY_SUM).alias("amount_gbp_1h"),
+    values = {
+        "deposits_1h": F.lit(1).cast("bigint"),
+        "failed_1h": (F.col("status") == "failed").cast("bigint"),
+        "amount_gbp_1h": F.col("amount_gbp"),
+    }
+    totals = window_totals(deps, "deposit_id", "dep_datetime", deps, "user_id", "dep_datetime", values, -span,
+                           timedelta(0))
+    return deps.select("deposit_id", "user_id", "dep_datetime").join(totals, "deposit_id").select(
+        "deposit_id", "user_id", "dep_datetime", "deposits_1h", "failed_1h",
+        F.col("amount_gbp_1h").cast(MONEY_SUM).alias("amount_gbp_1h"),
     )
 
 
@@ -237,14 +239,15 @@ def new_device_high_value_deposits(
 
 def card_registration_velocity(spark: SparkSession, base_dir: str, span: timedelta = timedelta(hours=24)) -> DataFrame:
     """Per user, the most instruments registered within any 24-hour span starting
-    at one of the user's registrations, and the earliest such start."""
-    pm = inputs.payment_methods(spark, base_dir)
-    anchors = pm.select("user_id", F.col("pm_id").alias("a_id"), F.col("registered_at").alias("t"))
-    rows = pm.select("user_id", F.col("registered_at").alias("r_ts"))
-    counts = range_join(anchors, rows, "user_id", "t", span, "r_ts").groupBy("user_id", "a_id", "t").count()
+    at one of the user's registrations, and the earliest such start.  Window
+    counts come from running totals, so a burst of registrations forms no pairs."""
+    pm = inputs.payment_methods(spark, base_dir).select("pm_id", "user_id", "registered_at")
+    counts = window_totals(pm, "pm_id", "registered_at", pm, "user_id", "registered_at",
+                           {"count": F.lit(1).cast("bigint")}, timedelta(0), span)
+    anchored = pm.join(counts, "pm_id")
     # The best anchor: the highest count, then the earliest start.
-    best = F.min_by(F.struct("count", "t"), F.struct(-F.col("count"), F.col("t")))
-    per_user = counts.groupBy("user_id").agg(best.alias("_b"), F.count("*").alias("registrations"))
+    best = F.min_by(F.struct("count", "registered_at"), F.struct(-F.col("count"), F.col("registered_at")))
+    per_user = anchored.groupBy("user_id").agg(best.alias("_b"), F.count("*").alias("registrations"))
     return per_user.select(
-        "user_id", "registrations", F.col("_b.count").alias("max_in_24h"), F.col("_b.t").alias("peak_start")
+        "user_id", "registrations", F.col("_b.count").alias("max_in_24h"), F.col("_b.registered_at").alias("peak_start")
     )
