@@ -1,11 +1,15 @@
 """Totals over a time window around each anchor, without forming pairs.
 
 Joining every row to every other row of the same key inside a window costs N^2
-for a burst of N rows.  Instead, per key, the rows are collapsed to distinct
-timestamps and turned into running totals ``S(<= t)``; a window ``[lo, hi]``
-then totals ``S(<= hi) - S(< lo)``.  Running totals and the look-ups of
-``S`` at arbitrary times are both done with the time-bucketed operators of
-:mod:`tripwire.operators.sequence`, so a key holding a large share of the rows
+for a burst of N rows.  Instead each anchor puts two probes on its key's time
+line, one at each edge of its window, and a single running sum over rows and
+probes gives ``S(edge)``, the total of the rows before the probe; the window
+total is ``S(upper) - S(lower)``.  Probes carry zero, and at equal times they
+sort before the rows (an open edge) or after them (a closed edge).
+
+The running sum splits each key's time line into time buckets: inside a bucket
+it is an ordinary cumulative window, and the totals of earlier buckets come
+from a one-row-per-bucket summary, so a key holding a large share of the rows
 is spread over its buckets.  Sums are exact (integers and decimals).
 """
 
@@ -16,55 +20,32 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.operators.sequence import DAY_MICROS, fill_forward, time_bucket
+from tripwire.operators.sequence import DAY_MICROS, time_bucket
 
+BEFORE_ROWS, ROW, AFTER_ROWS = 0, 1, 2
 
-def running_totals(rows: DataFrame, key: str, ts: str, values: dict[str, Column],
-                   bucket_micros: int = DAY_MICROS) -> DataFrame:
-    """(key, ts, totals): for each distinct timestamp of a key, the totals of
-    ``values`` over the key's rows at or before it.  NULL values add nothing."""
-    names = list(values)
-    points = rows.groupBy(key, F.col(ts).alias("_t")).agg(
-        *[F.coalesce(F.sum(v), F.lit(0).cast(rows.select(v).schema[0].dataType)).alias(n) for n, v in values.items()]
+
+def running_sums(line: DataFrame, key: str, order_by: list[str], names: list[str], time_col: str,
+                 bucket_micros: int = DAY_MICROS) -> DataFrame:
+    """``line`` with each of ``names`` replaced by its running total over the
+    key's rows up to and including this one, in ``order_by`` order."""
+    bucketed = line.withColumn("_bucket", time_bucket(time_col, bucket_micros))
+    upto = Window.partitionBy(key, "_bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    inside = bucketed.select(
+        *[c for c in line.columns if c not in names], "_bucket",
+        *[F.sum(n).over(upto).alias(n) for n in names],
+        *[F.col(n).alias(f"_own_{n}") for n in names],
     )
-    points = points.withColumn("_bucket", time_bucket("_t", bucket_micros))
-    upto = Window.partitionBy(key, "_bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
-    inside = points.select(key, "_t", "_bucket", *[F.sum(n).over(upto).alias(n) for n in names])
-    per_bucket = points.groupBy(key, "_bucket").agg(*[F.sum(n).alias(n) for n in names])
+    # Bucket totals are taken from the windowed rows, which are already clustered
+    # by (key, bucket): both branches read one exchange.
+    per_bucket = inside.groupBy(key, "_bucket").agg(*[F.sum(f"_own_{n}").alias(n) for n in names])
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
         key, "_bucket", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_carry_{n}") for n in names]
     )
     joined = inside.join(carry, [key, "_bucket"], "inner")
-    return joined.select(key, F.col("_t").alias(ts), *[(F.col(n) + F.col(f"_carry_{n}")).alias(n) for n in names])
-
-
-def totals_at(totals: DataFrame, key: str, ts: str, names: list[str], probes: DataFrame, probe_ts: str,
-              strict: bool) -> DataFrame:
-    """For each probe row (``key``, ``probe_id``, ``probe_ts``), the running
-    totals at the latest timestamp ``<=`` (or ``<`` when ``strict``) the probe
-    time; zeros before the first row."""
-    record = F.struct(*[F.col(n) for n in names])
-    # At equal times a non-strict probe sees the totals of that time, so it sorts
-    # after them; a strict probe sorts before them.
-    point_rank, probe_rank = (1, 0) if strict else (0, 1)
-    line = totals.select(
-        key, F.col(ts).alias("_t"), F.lit(point_rank).alias("_r"), F.lit(None).cast("bigint").alias("probe_id"),
-        record.alias("_tot"),
-    ).unionByName(
-        probes.select(
-            key, F.col(probe_ts).alias("_t"), F.lit(probe_rank).alias("_r"), "probe_id",
-            F.lit(None).cast(record_type(totals, names)).alias("_tot"),
-        )
-    )
-    filled = fill_forward(line, key, ["_t", "_r", "probe_id"], "_tot", "_seen").where(F.col("_r") == probe_rank)
-    filled = filled.where(F.col("probe_id").isNotNull())
-    return filled.select("probe_id", *[F.coalesce(F.col(f"_seen.{n}"), F.lit(0)).alias(n) for n in names])
-
-
-def record_type(df: DataFrame, names: list[str]) -> str:
-    fields = ",".join(f"{n}:{df.schema[n].dataType.simpleString()}" for n in names)
-    return f"struct<{fields}>"
+    keep = [c for c in line.columns if c not in names]
+    return joined.select(*keep, *[(F.col(n) + F.col(f"_carry_{n}")).alias(n) for n in names])
 
 
 def window_totals(
@@ -81,14 +62,28 @@ def window_totals(
 ) -> DataFrame:
     """(anchor_id, totals): totals of ``values`` over the rows of the anchor's key
     with ``ts`` in ``[anchor + start, anchor + end]`` (``end`` open when
-    ``end_inclusive`` is false).  ``anchor_id`` must identify anchor rows."""
+    ``end_inclusive`` is false).  ``anchor_id`` must identify anchor rows; NULL
+    values add nothing."""
     names = list(values)
-    totals = running_totals(rows, key, ts, values)
-    base = anchors.select(key, F.col(anchor_id).alias("probe_id"), F.col(anchor_ts).alias("_a"))
-    lo = base.select(key, "probe_id", (F.col("_a") + F.lit(start)).alias("_p"))
-    hi = base.select(key, "probe_id", (F.col("_a") + F.lit(end)).alias("_p"))
-    below = totals_at(totals, key, ts, names, lo, "_p", strict=True)
-    upper = totals_at(totals, key, ts, names, hi, "_p", strict=not end_inclusive)
-    pre = {n: f"_lo_{n}" for n in names}
-    out = upper.join(below.select("probe_id", *[F.col(n).alias(pre[n]) for n in names]), "probe_id")
-    return out.select(F.col("probe_id").alias(anchor_id), *[(F.col(n) - F.col(pre[n])).alias(n) for n in names])
+    types = {n: rows.select(v).schema[0].dataType for n, v in values.items()}
+    zeros = [F.lit(0).cast(types[n]).alias(n) for n in names]
+    data = rows.select(
+        key, F.col(ts).alias("_t"), F.lit(ROW).alias("_r"), F.lit(None).cast("bigint").alias("_probe"),
+        F.lit(None).cast("string").alias("_edge"),
+        *[F.coalesce(v, F.lit(0).cast(types[n])).alias(n) for n, v in values.items()],
+    )
+    base = anchors.select(key, F.col(anchor_id).cast("bigint").alias("_probe"), F.col(anchor_ts).alias("_a"))
+    lower = base.select(
+        key, (F.col("_a") + F.lit(start)).alias("_t"), F.lit(BEFORE_ROWS).alias("_r"), "_probe",
+        F.lit("lo").alias("_edge"), *zeros,
+    )
+    upper = base.select(
+        key, (F.col("_a") + F.lit(end)).alias("_t"), F.lit(AFTER_ROWS if end_inclusive else BEFORE_ROWS).alias("_r"),
+        "_probe", F.lit("hi").alias("_edge"), *zeros,
+    )
+    line = data.unionByName(lower).unionByName(upper)
+    summed = running_sums(line, key, ["_t", "_r", "_probe", "_edge"], names, "_t").where(F.col("_probe").isNotNull())
+    hi, lo = F.col("_edge") == "hi", F.col("_edge") == "lo"
+    return summed.groupBy(F.col("_probe").alias(anchor_id)).agg(
+        *[(F.sum(F.when(hi, F.col(n))) - F.sum(F.when(lo, F.col(n)))).alias(n) for n in names]
+    )
