@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.time import epoch_micros
 
-DAY_MICROS = 86_400_000_000
+# Default time-bucket width for splitting a key's rows: one hour.  A key that
+# holds a large share of all rows spreads over its hours; an ordinary key costs
+# one summary row per hour in which it has rows.
+BUCKET_MICROS = 3_600_000_000
 
 
-def time_bucket(ts: str, bucket_micros: int = DAY_MICROS) -> Column:
+def time_bucket(ts: str, bucket_micros: int = BUCKET_MICROS) -> Column:
     return F.floor(epoch_micros(ts) / F.lit(bucket_micros)).cast("bigint")
 
 
@@ -33,7 +36,7 @@ def with_previous(
     order_by: Sequence[str],
     carry: Sequence[str],
     time_col: str | None = None,
-    bucket_micros: int = DAY_MICROS,
+    bucket_micros: int = BUCKET_MICROS,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``prefix + c`` for each column of ``order_by`` and ``carry``: the value
@@ -87,7 +90,7 @@ def fill_forward(
     value: str,
     out: str,
     time_col: str | None = None,
-    bucket_micros: int = DAY_MICROS,
+    bucket_micros: int = BUCKET_MICROS,
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before each row among rows
     of the same ``key`` in ``order_by`` order.  Busy keys are split by time

@@ -20,13 +20,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.operators.sequence import DAY_MICROS, time_bucket
+from tripwire.operators.sequence import BUCKET_MICROS, time_bucket
 
 BEFORE_ROWS, ROW, AFTER_ROWS = 0, 1, 2
 
 
 def running_sums(line: DataFrame, key: str, order_by: list[str], names: list[str], time_col: str,
-                 bucket_micros: int = DAY_MICROS) -> DataFrame:
+                 bucket_micros: int = BUCKET_MICROS) -> DataFrame:
     """``line`` with each of ``names`` replaced by its running total over the
     key's rows up to and including this one, in ``order_by`` order."""
     bucketed = line.withColumn("_bucket", time_bucket(time_col, bucket_micros))
