@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tripwire.functions.time import elapsed_minutes, elapsed_seconds, month_start
 from tripwire.operators.dedupe import distinct_logins
 from tripwire.operators.range_join import range_join
-from tripwire.operators.sequence import fill_forward, with_previous
-from tripwire.operators.window_totals import window_totals
+from tripwire.operators.sequence import fill_forward
+from tripwire.operators.window_totals import running_sums, window_totals
 from tripwire.plans import inputs
 from tripwire.plans.login_profiles import first_occurrences
 from tripwire.plans.reactivation import CARD_METHODS
@@ -64,21 +64,21 @@ def deposit_velocity_1h(spark: SparkSession, base_dir: str, span: timedelta = ti
 
 def failed_deposit_bursts(spark: SparkSession, base_dir: str, min_run: int = 3) -> DataFrame:
     """Runs of ``min_run`` or more consecutive failed deposits by one user, in
-    (dep_datetime, deposit_id) order."""
-    deps = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "card_number_masked"]).select(
-        "user_id", "deposit_id", "dep_datetime", "status", "card_number_masked"
-    )
-    order = ["dep_datetime", "deposit_id"]
-    seq = with_previous(deps, "user_id", order, ["status"])
+    (dep_datetime, deposit_id) order.
+
+    Consecutive failures share the number of non-failed deposits before them,
+    so one skew-safe running count labels every run (gaps and islands).
+    """
+    deps = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "card_number_masked"])
     failed = F.col("status") == "failed"
-    starts = seq.withColumn(
-        "_run_start",
-        F.when(failed & ~F.coalesce(F.col("prev_status") == "failed", F.lit(False)), F.col("deposit_id")),
+    line = deps.select(
+        "user_id", "deposit_id", "dep_datetime", "status", "card_number_masked",
+        F.when(failed, 0).otherwise(1).cast("bigint").alias("run_id"),
     )
-    tagged = fill_forward(starts, "user_id", order, "_run_start", "run_id").where(failed)
+    labelled = running_sums(line, "user_id", ["dep_datetime", "deposit_id"], ["run_id"], "dep_datetime")
     first = F.min(F.struct("dep_datetime", "deposit_id"))
     last = F.max(F.struct("dep_datetime", "deposit_id"))
-    runs = tagged.groupBy("user_id", "run_id").agg(
+    runs = labelled.where(failed).groupBy("user_id", "run_id").agg(
         first.alias("_first"), last.alias("_last"), F.count("*").alias("failures"),
         F.count_distinct("card_number_masked").alias("distinct_cards"),
     )
