@@ -21,9 +21,10 @@ def test_matches_reference(spark, sf_dir, duck, job, sql):
 def test_ingest_rerun_is_unchanged(spark, sf_dir, tmp_path):
     out = str(tmp_path / "ingest")
     first = sorted(ingest.ingest_account_tables(spark, sf_dir, out).collect())
-    before = spark.read.parquet(f"{out}/tables/deposits").count()
+    before = sorted(ingest.ingested(spark, out, "tables/deposits").collect())
     second = sorted(ingest.ingest_account_tables(spark, sf_dir, out).collect())
     assert first == second
-    assert spark.read.parquet(f"{out}/tables/deposits").count() == before
-    q = spark.read.parquet(f"{out}/quarantine/logins")
-    assert q.where("rule is null").count() == 0
+    assert sorted(ingest.ingested(spark, out, "tables/deposits").collect()) == before
+    assert sorted(ingest.ingested(spark, out, "report").collect()) == first
+    q = ingest.ingested(spark, out, "quarantine/logins")
+    assert q.count() > 0 and q.where("rule is null").count() == 0

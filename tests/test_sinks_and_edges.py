@@ -39,8 +39,10 @@ def test_write_run_replaces_only_its_own_run(spark, tmp_path):
     ra.write_queue(spark.createDataFrame([(1,)], "x int"), path, "2025-01-01 00:00:00")
     ra.write_queue(spark.createDataFrame([(2,)], "x int"), path, "2025-01-02 00:00:00")
     ra.write_queue(spark.createDataFrame([(3,)], "x int"), path, "2025-01-01 00:00:00")
-    got = sorted(r.x for r in spark.read.parquet(path).collect())
-    assert got == [2, 3]
+    from tripwire.sources.sinks import read_runs
+
+    got = sorted((r.as_of, r.x) for r in read_runs(spark, path, "as_of").collect())
+    assert got == [("2025-01-01T00-00-00", 3), ("2025-01-02T00-00-00", 2)]
 
 
 def test_conform_fails_on_missing_required_column(spark):

@@ -3,8 +3,10 @@
     python -m tripwire <job> <input folder> <output folder> [--as-of "2025-01-01 00:00:00"]
     spark-submit tripwire/cli.py <job> <input folder> <output folder>
 
-Jobs that take an ``as_of`` write to ``<output>/as_of=<time>``, replacing an
-earlier run for the same time; other jobs overwrite ``<output>``.
+Jobs that take an ``as_of`` store each run under ``<output>`` so that a later
+run for the same time supersedes an earlier one (read them back with
+``tripwire.sources.sinks.read_runs``); other jobs write to ``<output>``, which
+must not exist yet.  Nothing existing is deleted.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.as_of and takes_as_of:
         write_run(job(spark, args.input, as_of=args.as_of), args.output, "as_of", args.as_of)
     else:
-        job(spark, args.input).write.mode("overwrite").parquet(args.output)
+        job(spark, args.input).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

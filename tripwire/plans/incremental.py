@@ -9,10 +9,12 @@ state folder on shared storage:
 * ``alerts/alert_date=D`` -- the alerts of triggers on day D;
 * ``progress``           -- one row per finished day.
 
-Every output of a day is written to its own folder with overwrite semantics,
-and the day is recorded as finished only after all of them.  A run that stops
-half-way is simply repeated: it rewrites the same folders, so alerts are never
-duplicated or lost, and :func:`resume` starts at the first unfinished day.
+Every output of a day is written to a fresh attempt folder and recorded in an
+append-only commit log; readers take each output's latest committed attempt,
+and the day is recorded as finished only after all of its outputs.  A run that
+stops half-way is simply repeated: its new attempts supersede the earlier ones,
+so alerts are never duplicated or lost, nothing is deleted, and :func:`resume`
+starts at the first unfinished day.
 
 The union of the daily alert folders equals the whole-history result of
 :func:`tripwire.plans.reactivation.reactivation_alerts` and
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.operators.sequence import login_sequence
+from tripwire.sources.sinks import committed, read_latest, write_attempt
 from tripwire.plans import inputs
 from tripwire.plans.fingerprint import (
     FingerprintRules,
@@ -93,23 +96,21 @@ def _day(d: date) -> str:
     return d.isoformat()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _write(df: DataFrame, state_dir: str, key: str) -> None:
+    write_attempt(df, state_dir, key)
+
+
+def _read(spark: SparkSession, state_dir: str, key: str) -> DataFrame:
+    return read_latest(spark, state_dir, key)
 
 
 def finished_days(spark: SparkSession, state_dir: str) -> list[date]:
-    path = f"{state_dir}/progress"
-    if not _exists(spark, path):
-        return []
-    return sorted({r.day for r in spark.read.parquet(path).select("day").distinct().collect()})
+    keys = [r.key for r in committed(spark, state_dir).collect()]
+    return sorted(date.fromisoformat(k.split("=", 1)[1]) for k in keys if k.startswith("progress/day="))
 
 
 def _mark_finished(spark: SparkSession, state_dir: str, day: date) -> None:
-    spark.createDataFrame([(day,)], "day date").write.mode("overwrite").parquet(
-        f"{state_dir}/progress/finished={_day(day)}"
-    )
+    _write(spark.createDataFrame([(day,)], "day date"), state_dir, f"progress/day={_day(day)}")
 
 
 def seed_state(spark: SparkSession, logins: DataFrame, state_dir: str, before: date) -> None:
@@ -121,12 +122,12 @@ def seed_state(spark: SparkSession, logins: DataFrame, state_dir: str, before: d
         "user_id", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:]]
     )
     prior = before - timedelta(days=1)
-    state.write.mode("overwrite").parquet(f"{state_dir}/last_login/day={_day(prior)}")
-    spark.createDataFrame([], "user_id bigint, login_id bigint, recent_login_datetime timestamp_ntz, "
-                              "prev_login_datetime timestamp_ntz, login_gap bigint, prev_useragent string, "
-                              "recent_useragent string").write.mode("overwrite").parquet(
-        f"{state_dir}/open_triggers/day={_day(prior)}"
+    _write(state, state_dir, f"last_login/day={_day(prior)}")
+    no_triggers = spark.createDataFrame(
+        [], "user_id bigint, login_id bigint, prev_login_datetime timestamp_ntz, recent_login_datetime timestamp_ntz, "
+            "login_gap bigint, prev_useragent string, recent_useragent string",
     )
+    _write(no_triggers, state_dir, f"open_triggers/day={_day(prior)}")
     _mark_finished(spark, state_dir, prior)
 
 
@@ -139,7 +140,7 @@ def _day_logins(logins: DataFrame, day: date) -> DataFrame:
 def _sequence_with_state(spark: SparkSession, state_dir: str, day: date, day_logins: DataFrame) -> DataFrame:
     """The day's distinct logins with their previous login, which may be the
     carried state row from any earlier day."""
-    state = spark.read.parquet(f"{state_dir}/last_login/day={_day(day - timedelta(days=1))}")
+    state = _read(spark, state_dir, f"last_login/day={_day(day - timedelta(days=1))}")
     both = state.select(*STATE_COLUMNS).withColumn("_carried", F.lit(True)).unionByName(
         day_logins.select(*STATE_COLUMNS).withColumn("_carried", F.lit(False))
     )
@@ -148,13 +149,13 @@ def _sequence_with_state(spark: SparkSession, state_dir: str, day: date, day_log
 
 
 def _write_state(spark: SparkSession, state_dir: str, day: date, day_logins: DataFrame) -> None:
-    state = spark.read.parquet(f"{state_dir}/last_login/day={_day(day - timedelta(days=1))}")
+    state = _read(spark, state_dir, f"last_login/day={_day(day - timedelta(days=1))}")
     both = state.select(*STATE_COLUMNS).unionByName(day_logins.select(*STATE_COLUMNS))
     latest = F.max_by(F.struct(*STATE_COLUMNS[1:]), F.struct("login_datetime", "login_id"))
     new = both.groupBy("user_id").agg(latest.alias("_s")).select(
         "user_id", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:]]
     )
-    new.write.mode("overwrite").parquet(f"{state_dir}/last_login/day={_day(day)}")
+    _write(new, state_dir, f"last_login/day={_day(day)}")
 
 
 # ------------------------------------------------------------------ day runs
@@ -175,7 +176,7 @@ def run_fingerprint_day(
         "current_device", "prev_device", "login_gap", "approved_dep_count", "failed_dep_count",
         "actual_total_deposit", "total_attempted_deposit",
     )
-    alerts.write.mode("overwrite").parquet(f"{state_dir}/alerts/alert_date={_day(day)}")
+    _write(alerts, state_dir, f"alerts/alert_date={_day(day)}")
     _write_state(spark, state_dir, day, todays)
     _mark_finished(spark, state_dir, day)
 
@@ -191,14 +192,14 @@ def run_reactivation_day(
     todays = _day_logins(logins, day)
     seq = _sequence_with_state(spark, state_dir, day, todays)
     triggers = reactivation_triggers(seq, rules.min_months)
-    triggers.write.mode("overwrite").parquet(f"{state_dir}/open_triggers/day={_day(day)}")
+    _write(triggers, state_dir, f"open_triggers/day={_day(day)}")
     prior = day - timedelta(days=1)
-    closing = spark.read.parquet(f"{state_dir}/open_triggers/day={_day(prior)}")
+    closing = _read(spark, state_dir, f"open_triggers/day={_day(prior)}")
     matches = card_matches(closing, deposits, payment_methods, rules.window, rules.card_methods, rules.card_key,
                            rules.amount_col)
     activity = card_activity(matches, rules.window, "event")
     scored = score_candidates(new_card_candidates(closing, activity, "event"), rules.high, rules.medium)
-    scored.write.mode("overwrite").parquet(f"{state_dir}/alerts/alert_date={_day(prior)}")
+    _write(scored, state_dir, f"alerts/alert_date={_day(prior)}")
     _write_state(spark, state_dir, day, todays)
     _mark_finished(spark, state_dir, day)
 
@@ -219,4 +220,13 @@ def resume(spark: SparkSession, state_dir: str, last_day: date, run_day) -> list
 
 
 def read_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/alerts")
+    """The latest committed alerts of every day, with ``alert_date``."""
+    parts = [
+        spark.read.parquet(r.folder).withColumn("alert_date", F.lit(r.key.split("=", 1)[1]).cast("date"))
+        for r in committed(spark, state_dir).collect()
+        if r.key.startswith("alerts/alert_date=")
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

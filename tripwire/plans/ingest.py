@@ -9,9 +9,10 @@ Each input row is checked against the declared model, in this order:
 Rows that break a rule go to a quarantine table with the first rule they broke.
 The others are loaded once per primary key: a login's copies collapse to one
 row, and a deposit keeps its current state (its non-pending row if any, else its
-pending row).  Outputs are written with overwrite semantics from a staged copy
-of the checked rows, so a rerun, or a restart after a stop, rewrites the same
-tables.
+pending row).  Every output goes to a fresh attempt folder recorded in an
+append-only commit log, and readers take the latest committed attempt, so a
+rerun, or a restart after a stop, yields the same tables without deleting
+anything.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tripwire.operators.dedupe import current_deposits
 from tripwire.session import new_work_dir
 from tripwire.sources.schema import ACCOUNT_TABLES, TABLES
+from tripwire.sources.sinks import read_latest, write_attempt
 from tripwire.sources.tables import read_table
 
 REPORT_COLUMNS = ["table_name", "rows_read", "rows_quarantined", "rows_loaded"]
@@ -55,23 +57,22 @@ def keep_one_per_key(df: DataFrame, name: str) -> DataFrame:
 
 
 def ingest_account_tables(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Load the four tables into ``out_dir/tables``, quarantined rows into
-    ``out_dir/quarantine`` and the counts into ``out_dir/report``; return the report."""
+    """Load the four tables, their quarantined rows and the counts under
+    ``out_dir`` and return the counts.  Read the outputs with :func:`ingested`."""
     tables = {n: read_table(spark, base_dir, n) for n in ACCOUNT_TABLES}
-    out = out_dir.rstrip("/")
     reports = []
     for name in ACCOUNT_TABLES:
-        staged = f"{out}/staging/{name}"
-        checked_rows(tables, name).write.mode("overwrite").parquet(staged)
-        rows = spark.read.parquet(staged)
-        keep_one_per_key(rows.where(F.col("rule").isNull()).drop("rule"), name).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/tables/{name}")
-        rows.where(F.col("rule").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-        loaded = spark.read.parquet(f"{out}/tables/{name}").select(F.lit("loaded").alias("part"))
-        quarantined = spark.read.parquet(f"{out}/quarantine/{name}").select(F.lit("quarantined").alias("part"))
-        read = rows.select(F.lit("read").alias("part"))
-        counts = read.unionByName(quarantined).unionByName(loaded)
+        rows = spark.read.parquet(write_attempt(checked_rows(tables, name), out_dir, f"staging/{name}"))
+        good = keep_one_per_key(rows.where(F.col("rule").isNull()).drop("rule"), name)
+        loaded = spark.read.parquet(write_attempt(good, out_dir, f"tables/{name}"))
+        quarantined = spark.read.parquet(
+            write_attempt(rows.where(F.col("rule").isNotNull()), out_dir, f"quarantine/{name}")
+        )
+        counts = (
+            rows.select(F.lit("read").alias("part"))
+            .unionByName(quarantined.select(F.lit("quarantined").alias("part")))
+            .unionByName(loaded.select(F.lit("loaded").alias("part")))
+        )
         reports.append(
             counts.agg(
                 F.count_if(F.col("part") == "read").alias("rows_read"),
@@ -79,8 +80,14 @@ def ingest_account_tables(spark: SparkSession, base_dir: str, out_dir: str) -> D
                 F.count_if(F.col("part") == "loaded").alias("rows_loaded"),
             ).select(F.lit(name).alias("table_name"), "rows_read", "rows_quarantined", "rows_loaded")
         )
-    reduce(DataFrame.unionByName, reports).coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report").select(*REPORT_COLUMNS)
+    report = reduce(DataFrame.unionByName, reports).coalesce(1)
+    return spark.read.parquet(write_attempt(report, out_dir, "report")).select(*REPORT_COLUMNS)
+
+
+def ingested(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
+    """The latest committed output ``part`` of an ingestion folder: ``tables/<name>``,
+    ``quarantine/<name>`` or ``report``."""
+    return read_latest(spark, out_dir, part)
 
 
 def account_data_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
