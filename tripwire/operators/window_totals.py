@@ -64,6 +64,25 @@ def window_totals(
     with ``ts`` in ``[anchor + start, anchor + end]`` (``end`` open when
     ``end_inclusive`` is false).  ``anchor_id`` must identify anchor rows; NULL
     values add nothing."""
+    out = multi_window_totals(anchors, anchor_id, anchor_ts, rows, key, ts, values, start, {"": end}, end_inclusive)
+    return out.select(anchor_id, *[F.col(f"{n}_").alias(n) for n in values])
+
+
+def multi_window_totals(
+    anchors: DataFrame,
+    anchor_id: str,
+    anchor_ts: str,
+    rows: DataFrame,
+    key: str,
+    ts: str,
+    values: dict[str, Column],
+    start: timedelta,
+    ends: dict[str, timedelta],
+    end_inclusive: bool = True,
+) -> DataFrame:
+    """Like :func:`window_totals` for several windows sharing their start: one
+    running sum serves them all.  Column ``<value>_<suffix>`` holds the total of
+    the window ending at ``ends[suffix]``."""
     names = list(values)
     types = {n: rows.select(v).schema[0].dataType for n, v in values.items()}
     zeros = [F.lit(0).cast(types[n]).alias(n) for n in names]
@@ -73,17 +92,25 @@ def window_totals(
         *[F.coalesce(v, F.lit(0).cast(types[n])).alias(n) for n, v in values.items()],
     )
     base = anchors.select(key, F.col(anchor_id).cast("bigint").alias("_probe"), F.col(anchor_ts).alias("_a"))
-    lower = base.select(
-        key, (F.col("_a") + F.lit(start)).alias("_t"), F.lit(BEFORE_ROWS).alias("_r"), "_probe",
-        F.lit("lo").alias("_edge"), *zeros,
-    )
-    upper = base.select(
-        key, (F.col("_a") + F.lit(end)).alias("_t"), F.lit(AFTER_ROWS if end_inclusive else BEFORE_ROWS).alias("_r"),
-        "_probe", F.lit("hi").alias("_edge"), *zeros,
+    line = data.unionByName(
+        base.select(
+            key, (F.col("_a") + F.lit(start)).alias("_t"), F.lit(BEFORE_ROWS).alias("_r"), "_probe",
+            F.lit("lo").alias("_edge"), *zeros,
+        )
     )
-    line = data.unionByName(lower).unionByName(upper)
+    for suffix, end in ends.items():
+        line = line.unionByName(
+            base.select(
+                key, (F.col("_a") + F.lit(end)).alias("_t"),
+                F.lit(AFTER_ROWS if end_inclusive else BEFORE_ROWS).alias("_r"), "_probe",
+                F.lit(f"hi:{suffix}").alias("_edge"), *zeros,
+            )
+        )
     summed = running_sums(line, key, ["_t", "_r", "_probe", "_edge"], names, "_t").where(F.col("_probe").isNotNull())
-    hi, lo = F.col("_edge") == "hi", F.col("_edge") == "lo"
-    return summed.groupBy(F.col("_probe").alias(anchor_id)).agg(
-        *[(F.sum(F.when(hi, F.col(n))) - F.sum(F.when(lo, F.col(n)))).alias(n) for n in names]
-    )
+    lo = F.col("_edge") == "lo"
+    totals = [
+        (F.sum(F.when(F.col("_edge") == f"hi:{suffix}", F.col(n))) - F.sum(F.when(lo, F.col(n)))).alias(f"{n}_{suffix}")
+        for suffix in ends
+        for n in names
+    ]
+    return summed.groupBy(F.col("_probe").alias(anchor_id)).agg(*totals)

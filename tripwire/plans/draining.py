@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.time import plus
 from tripwire.operators.range_join import range_join
+from tripwire.operators.window_totals import multi_window_totals
 from tripwire.plans import inputs
 from tripwire.plans.fingerprint import fingerprint_triggers
 
@@ -23,22 +24,18 @@ HORIZONS = (("30m", timedelta(minutes=30)), ("2h", timedelta(hours=2)), ("6h", t
 
 def multi_horizon_draining(spark: SparkSession, base_dir: str, horizons=HORIZONS) -> DataFrame:
     """Approved deposit counts and amounts within 30 minutes, 2, 6 and 24 hours
-    of each trigger; one join at the widest horizon serves all of them."""
+    of each trigger.  One running sum over each user's approved deposits serves
+    all horizons, so no trigger is paired with each of its deposits."""
     triggers = fingerprint_triggers(inputs.logins(spark, base_dir)).select("user_id", "login_id", "last_login")
-    approved = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "amount"]).where(F.col("status") == "approved").select(
-        "user_id", "deposit_id", "dep_datetime", "amount"
+    approved = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "amount"]).where(
+        F.col("status") == "approved"
     )
-    widest = max(h for _, h in horizons)
-    pairs = range_join(triggers, approved, "user_id", "last_login", widest, "dep_datetime")
-    aggs = []
-    for name, h in horizons:
-        inside = F.col("dep_datetime") <= plus("last_login", h)
-        aggs += [
-            F.count_if(inside).alias(f"approved_{name}"),
-            F.sum(F.when(inside, F.col("amount"))).alias(f"approved_amount_{name}"),
-        ]
-    per_trigger = pairs.groupBy("login_id").agg(*aggs)
-    out = triggers.join(per_trigger, "login_id", "left")
+    values = {"approved": F.lit(1).cast("bigint"), "approved_amount": F.col("amount")}
+    totals = multi_window_totals(
+        triggers, "login_id", "last_login", approved, "user_id", "dep_datetime", values, timedelta(0),
+        dict(horizons),
+    )
+    out = triggers.join(totals, "login_id", "left")
     cols = ["login_id", "user_id"]
     for name, _ in horizons:
         cols += [

@@ -24,6 +24,7 @@ from tripwire.operators.activity import active_users, histories_of
 from tripwire.operators.dedupe import current_deposits_of
 from tripwire.operators.range_join import range_join
 from tripwire.operators.sequence import login_sequence
+from tripwire.operators.window_totals import window_totals
 from tripwire.plans import inputs
 from tripwire.session import materialize
 
@@ -101,7 +102,8 @@ def post_login_deposits(triggers: DataFrame, deposits: DataFrame, window: timede
 
 
 def deposit_outcomes(matched: DataFrame, grain: str = "user") -> DataFrame:
-    """Approved and failed counts, approved and attempted sums per user or trigger."""
+    """Approved and failed counts, approved and attempted sums per user or trigger,
+    from explicit (trigger, deposit) pairs."""
     keys = ["user_id"] if grain == "user" else ["login_id"]
     approved = F.col("dep_status") == "approved"
     return matched.groupBy(*keys).agg(
@@ -112,6 +114,28 @@ def deposit_outcomes(matched: DataFrame, grain: str = "user") -> DataFrame:
     )
 
 
+def window_outcomes(triggers: DataFrame, deposits: DataFrame, window: timedelta, grain: str = "user") -> DataFrame:
+    """The same measures as :func:`deposit_outcomes`, computed as window totals
+    over each user's deposits instead of from (trigger, deposit) pairs: a user
+    with many triggers and many deposits costs no pairwise join.  Per-user totals
+    are the sums of the per-trigger totals, so a deposit inside two windows
+    counts in both."""
+    approved = F.col("status") == "approved"
+    values = {
+        "approved_dep_count": approved.cast("bigint"),
+        "failed_dep_count": (F.col("status") == "failed").cast("bigint"),
+        "actual_total_deposit": F.when(approved, F.col("amount")).otherwise(F.lit(0).cast("decimal(10,2)")),
+        "total_attempted_deposit": F.col("amount"),
+    }
+    per_trigger = window_totals(
+        triggers, "login_id", "last_login", deposits, "user_id", "dep_datetime", values, timedelta(0), window
+    )
+    if grain != "user":
+        return per_trigger
+    owners = triggers.select("login_id", "user_id")
+    return per_trigger.join(owners, "login_id").groupBy("user_id").agg(*[F.sum(n).alias(n) for n in values])
+
+
 def attach_outcomes(triggers: DataFrame, outcomes: DataFrame, grain: str = "user") -> DataFrame:
     """Copy the totals onto each trigger; triggers without deposits get zeros."""
     keys = ["user_id"] if grain == "user" else ["login_id"]
@@ -141,7 +165,7 @@ def fingerprint_report(
         triggers = materialize(triggers)
     if not resolved:
         deposits = current_deposits_of(deposits, triggers)
-    outcomes = deposit_outcomes(post_login_deposits(triggers, deposits, rules.window), rules.grain)
+    outcomes = window_outcomes(triggers, deposits, rules.window, rules.grain)
     return attach_outcomes(triggers, outcomes, rules.grain)
 
 

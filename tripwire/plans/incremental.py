@@ -34,10 +34,9 @@ from tripwire.plans import inputs
 from tripwire.plans.fingerprint import (
     FingerprintRules,
     attach_outcomes,
-    deposit_outcomes,
     fingerprint_changes,
     fingerprint_transitions,
-    post_login_deposits,
+    window_outcomes,
 )
 from tripwire.plans.reactivation import (
     TRIGGER_GRAIN,
@@ -69,7 +68,7 @@ def fingerprint_alert_rows(logins: DataFrame, deposits: DataFrame, rules: Finger
         logins.select("login_id", "user_id", "login_datetime", "iso2", "device_type"), ["iso2", "device_type"]
     )
     triggers = fingerprint_changes(fingerprint_transitions(seq, rules.gap_mode), rules.max_gap_hours)
-    outcomes = deposit_outcomes(post_login_deposits(triggers, deposits, rules.window), "event")
+    outcomes = window_outcomes(triggers, deposits, rules.window, "event")
     rows = attach_outcomes(triggers, outcomes, "event")
     return rows.select(
         F.to_date("last_login").alias("alert_date"), "login_id", "user_id",
@@ -170,7 +169,7 @@ def run_fingerprint_day(
     todays = _day_logins(logins, day)
     seq = _sequence_with_state(spark, state_dir, day, todays)
     triggers = fingerprint_changes(fingerprint_transitions(seq, rules.gap_mode), rules.max_gap_hours)
-    outcomes = deposit_outcomes(post_login_deposits(triggers, deposits, rules.window), "event")
+    outcomes = window_outcomes(triggers, deposits, rules.window, "event")
     alerts = attach_outcomes(triggers, outcomes, "event").select(
         "login_id", "user_id", F.col("last_login").alias("login_datetime"), "current_iso2", "prev_iso2",
         "current_device", "prev_device", "login_gap", "approved_dep_count", "failed_dep_count",
