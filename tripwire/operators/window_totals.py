@@ -60,12 +60,12 @@ def window_totals(
     end: timedelta,
     end_inclusive: bool = True,
 ) -> DataFrame:
-    """(anchor_id, totals): totals of ``values`` over the rows of the anchor's key
-    with ``ts`` in ``[anchor + start, anchor + end]`` (``end`` open when
-    ``end_inclusive`` is false).  ``anchor_id`` must identify anchor rows; NULL
-    values add nothing."""
+    """(anchor_id, key, totals): totals of ``values`` over the rows of the
+    anchor's key with ``ts`` in ``[anchor + start, anchor + end]`` (``end`` open
+    when ``end_inclusive`` is false).  ``anchor_id`` must identify anchor rows;
+    NULL values add nothing."""
     out = multi_window_totals(anchors, anchor_id, anchor_ts, rows, key, ts, values, start, {"": end}, end_inclusive)
-    return out.select(anchor_id, *[F.col(f"{n}_").alias(n) for n in values])
+    return out.select(anchor_id, key, *[F.col(f"{n}_").alias(n) for n in values])
 
 
 def multi_window_totals(
@@ -81,8 +81,8 @@ def multi_window_totals(
     end_inclusive: bool = True,
 ) -> DataFrame:
     """Like :func:`window_totals` for several windows sharing their start: one
-    running sum serves them all.  Column ``<value>_<suffix>`` holds the total of
-    the window ending at ``ends[suffix]``."""
+    running sum serves them all.  Returns ``anchor_id``, ``key`` and, per window,
+    ``<value>_<suffix>``: the total of the window ending at ``ends[suffix]``."""
     names = list(values)
     types = {n: rows.select(v).schema[0].dataType for n, v in values.items()}
     zeros = [F.lit(0).cast(types[n]).alias(n) for n in names]
@@ -113,4 +113,4 @@ def multi_window_totals(
         for suffix in ends
         for n in names
     ]
-    return summed.groupBy(F.col("_probe").alias(anchor_id)).agg(*totals)
+    return summed.groupBy(F.col("_probe").alias(anchor_id), key).agg(*totals)

@@ -56,7 +56,7 @@ def deposit_velocity_1h(spark: SparkSession, base_dir: str, span: timedelta = ti
     }
     totals = window_totals(deps, "deposit_id", "dep_datetime", deps, "user_id", "dep_datetime", values, -span,
                            timedelta(0))
-    return deps.select("deposit_id", "user_id", "dep_datetime").join(totals, "deposit_id").select(
+    return deps.select("deposit_id", "dep_datetime").join(totals, "deposit_id").select(
         "deposit_id", "user_id", "dep_datetime", "deposits_1h", "failed_1h",
         F.col("amount_gbp_1h").cast(MONEY_SUM).alias("amount_gbp_1h"),
     )
@@ -244,7 +244,7 @@ def card_registration_velocity(spark: SparkSession, base_dir: str, span: timedel
     pm = inputs.payment_methods(spark, base_dir).select("pm_id", "user_id", "registered_at")
     counts = window_totals(pm, "pm_id", "registered_at", pm, "user_id", "registered_at",
                            {"count": F.lit(1).cast("bigint")}, timedelta(0), span)
-    anchored = pm.join(counts, "pm_id")
+    anchored = pm.join(counts.drop("user_id"), "pm_id")
     # The best anchor: the highest count, then the earliest start.
     best = F.min_by(F.struct("count", "registered_at"), F.struct(-F.col("count"), F.col("registered_at")))
     per_user = anchored.groupBy("user_id").agg(best.alias("_b"), F.count("*").alias("registrations"))

@@ -35,7 +35,7 @@ def multi_horizon_draining(spark: SparkSession, base_dir: str, horizons=HORIZONS
         triggers, "login_id", "last_login", approved, "user_id", "dep_datetime", values, timedelta(0),
         dict(horizons),
     )
-    out = triggers.join(totals, "login_id", "left")
+    out = triggers.join(totals.drop("user_id"), "login_id", "left")
     cols = ["login_id", "user_id"]
     for name, _ in horizons:
         cols += [

@@ -131,9 +131,8 @@ def window_outcomes(triggers: DataFrame, deposits: DataFrame, window: timedelta,
         triggers, "login_id", "last_login", deposits, "user_id", "dep_datetime", values, timedelta(0), window
     )
     if grain != "user":
-        return per_trigger
-    owners = triggers.select("login_id", "user_id")
-    return per_trigger.join(owners, "login_id").groupBy("user_id").agg(*[F.sum(n).alias(n) for n in values])
+        return per_trigger.drop("user_id")
+    return per_trigger.groupBy("user_id").agg(*[F.sum(n).alias(n) for n in values])
 
 
 def attach_outcomes(triggers: DataFrame, outcomes: DataFrame, grain: str = "user") -> DataFrame:
