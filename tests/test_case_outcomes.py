@@ -25,6 +25,7 @@ CASES = [
     (lk, lks, "shared_card_accounts"),
     (lk, lks, "shared_email_accounts"),
     (sk, sks, "heavy_hitter_ips"),
+    (lk, lks, "attacker_device_reuse"),
 ]
 
 

@@ -65,3 +65,46 @@ def fraud_ring_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     edges = shared_entities(link_edges(spark, base_dir))
     sources = inputs.case_reviews(spark, base_dir).where(F.col("outcome") == CONFIRMED).select("user_id")
     return hops_from_sources(edges, sources).select("user_id", F.col("hops").cast("int"), "nearest_source")
+
+
+def attacker_device_reuse(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    """For every confirmed takeover case, each device that logged in to the
+    victim account in the ``days`` before the case opened, with the other
+    accounts that logged in from the same device within ``days`` either side of
+    the opening: how many, their logins, the first such login, and how many of
+    them have a confirmed takeover case of their own."""
+    from datetime import timedelta
+
+    from tripwire.operators.range_join import range_join
+
+    span = timedelta(days=days)
+    cases = inputs.case_reviews(spark, base_dir).where(F.col("outcome") == CONFIRMED).select(
+        "case_id", "user_id", "opened_at"
+    )
+    logins = inputs.logins(spark, base_dir).where(F.col("device_id").isNotNull())
+    victim_logins = logins.select("user_id", F.col("device_id"), F.col("login_datetime").alias("used_at"))
+    used = range_join(cases, victim_logins, "user_id", "opened_at", span, "used_at", before=True)
+    devices = used.groupBy("case_id", "user_id", "opened_at", "device_id").agg(F.max("used_at").alias("last_used"))
+    others = logins.select(
+        "device_id", F.col("user_id").alias("other_user"), "login_id", F.col("login_datetime").alias("other_at")
+    )
+    around = devices.join(others, "device_id").where(
+        (F.col("other_user") != F.col("user_id"))
+        & F.col("other_at").between(F.col("opened_at") - F.lit(span), F.col("opened_at") + F.lit(span))
+    )
+    confirmed_users = cases.select(F.col("user_id").alias("other_user")).distinct().withColumn("_confirmed", F.lit(True))
+    per_device = around.join(confirmed_users, "other_user", "left").groupBy("case_id", "device_id").agg(
+        F.count_distinct("other_user").alias("other_accounts"),
+        F.count_distinct("login_id").alias("other_logins"),
+        F.min("other_at").alias("first_other_login"),
+        F.count_distinct(F.when(F.col("_confirmed"), F.col("other_user"))).alias("other_confirmed_accounts"),
+    )
+    out = devices.join(per_device, ["case_id", "device_id"], "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "case_id", "user_id", "device_id", "last_used",
+        F.coalesce("other_accounts", zero).alias("other_accounts"),
+        F.coalesce("other_logins", zero).alias("other_logins"),
+        "first_other_login",
+        F.coalesce("other_confirmed_accounts", zero).alias("other_confirmed_accounts"),
+    )
