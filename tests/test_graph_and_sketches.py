@@ -164,3 +164,30 @@ def test_card_testing_ips_within_bounds(spark, data_root):
     for ip, (cards, failed) in got.items():
         assert failed == truth[ip][1]
         assert abs(cards - truth[ip][0]) <= 0.05 * truth[ip][0]
+
+
+def test_linked_reactivation_alerts_match_union_find(spark, data_root):
+    from tests.compare import duck_views
+    from tripwire.plans import reactivation
+
+    base = f"{data_root}/sf0.1"
+    duck = duck_views(base)
+    members, _ = _exact_components(duck)
+    cluster_of = {}
+    for group in members.values():
+        if len(group) >= 2:
+            for u in group:
+                cluster_of[u] = (min(group), len(group))
+    _, conf = duck_rows(duck, "SELECT DISTINCT user_id FROM case_reviews WHERE outcome = 'confirmed_ato'")
+    confirmed = {r[0] for r in conf}
+    queue = {r.login_id: r for r in reactivation.dormant_reactivation_alerts(spark, base).collect()}
+    got = {r.login_id: (r.cluster_id, r.cluster_size, r.confirmed_in_cluster)
+           for r in links.linked_reactivation_alerts(spark, base).collect()}
+    assert set(got) == set(queue) and got
+    for login_id, row in queue.items():
+        if row.user_id in cluster_of:
+            cid, size = cluster_of[row.user_id]
+            others = sum(1 for u, c in cluster_of.items() if c[0] == cid and u in confirmed and u != row.user_id)
+            assert got[login_id] == (cid, size, others)
+        else:
+            assert got[login_id] == (None, None, 0)

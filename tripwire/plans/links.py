@@ -108,3 +108,33 @@ def attacker_device_reuse(spark: SparkSession, base_dir: str, days: int = 90) ->
         "first_other_login",
         F.coalesce("other_confirmed_accounts", zero).alias("other_confirmed_accounts"),
     )
+
+
+def linked_reactivation_alerts(spark: SparkSession, base_dir: str, **overrides) -> DataFrame:
+    """The daily reactivation queue with each account's link cluster: the
+    cluster id and size (NULL for an account without links) and how many other
+    accounts of the cluster have a confirmed takeover case.  Alerts on accounts
+    tied to known fraud come first, then by score."""
+    from tripwire.plans.reactivation import dormant_reactivation_alerts
+
+    queue = dormant_reactivation_alerts(spark, base_dir, **overrides)
+    clusters = account_link_clusters(spark, base_dir)
+    confirmed = inputs.case_reviews(spark, base_dir).where(F.col("outcome") == CONFIRMED).select("user_id").distinct()
+    per_cluster = clusters.join(confirmed, "user_id").groupBy("cluster_id").agg(
+        F.count("*").alias("_confirmed_members")
+    )
+    own = confirmed.withColumn("_own", F.lit(1))
+    out = (
+        queue.join(clusters, "user_id", "left")
+        .join(per_cluster, "cluster_id", "left")
+        .join(own, "user_id", "left")
+    )
+    others = F.when(
+        F.col("cluster_id").isNull(), F.lit(0)
+    ).otherwise(F.coalesce("_confirmed_members", F.lit(0)) - F.coalesce("_own", F.lit(0)))
+    result = out.select(
+        "user_id", "login_id", "recent_login_datetime", "deposit_count", "failed_deposit_count", "new_card_count",
+        "total_amount", "risk_score", "risk_tier", "cluster_id", "cluster_size",
+        others.cast("bigint").alias("confirmed_in_cluster"),
+    )
+    return result.orderBy(F.desc("confirmed_in_cluster"), F.desc("risk_score"), "user_id", "login_id")
