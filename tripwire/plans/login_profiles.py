@@ -24,6 +24,7 @@ from tripwire.functions.time import (
 from tripwire.operators.dedupe import distinct_logins
 from tripwire.operators.sequence import fill_forward, login_sequence
 from tripwire.plans import inputs
+from tripwire.plans.reactivation import attach_useragents
 
 FINGERPRINT = ["ip_address", "isp", "device_id", "iso2", "device_type"]
 PROFILE_ATTRIBUTES = ["ip_address", "isp", "device_id"]
@@ -84,12 +85,12 @@ def dormant_returns(spark: SparkSession, base_dir: str, min_months: int = 12) ->
     """Every login 12 or more calendar months after the previous one, over all
     history, with whether the user agent changed and the device was seen before."""
     logins = _logins(spark, base_dir)
-    seq = login_sequence(
-        logins.select("login_id", "user_id", "login_datetime", "useragent", "device_id"), ["useragent"]
-    )
+    seq = login_sequence(logins.select("login_id", "user_id", "login_datetime", "device_id"))
     returns = seq.withColumn("gap_months", month_gap("prev_login_datetime", "login_datetime")).where(
         F.col("gap_months") >= min_months
     )
+    # User agents can be several kilobytes: look them up for the returns only.
+    returns = attach_useragents(returns, logins).withColumnRenamed("recent_useragent", "useragent")
     firsts = first_occurrences(logins, "device_id").select(
         "user_id", F.col("value").alias("device_id"), "first_login_id"
     )

@@ -59,19 +59,40 @@ REPORT_COLUMNS = [
 def reactivation_triggers(sequence: DataFrame, min_months: int = 12) -> DataFrame:
     """Logins ``min_months`` or more calendar months after the previous login.
 
-    ``sequence`` is a login sequence carrying ``prev_login_datetime`` and
-    ``prev_useragent``.  A first login has no previous login and is never a trigger.
+    ``sequence`` is a login sequence (see ``login_sequence``).  When it carries
+    ``useragent`` the triggers keep ``prev_useragent`` and ``recent_useragent``;
+    otherwise add them with :func:`attach_useragents`.  A first login has no
+    previous login and is never a trigger.
     """
     gap = month_gap("prev_login_datetime", "login_datetime")
-    return sequence.select(
+    cols = [
         "user_id",
         "login_id",
+        "prev_login_id",
         F.col("prev_login_datetime"),
         F.col("login_datetime").alias("recent_login_datetime"),
         gap.alias("login_gap"),
-        F.col("prev_useragent"),
-        F.col("useragent").alias("recent_useragent"),
-    ).where(F.col("login_gap") >= min_months)
+    ]
+    if "prev_useragent" in sequence.columns:
+        cols += [F.col("prev_useragent"), F.col("useragent").alias("recent_useragent")]
+    return sequence.select(*cols).where(F.col("login_gap") >= min_months)
+
+
+def attach_useragents(triggers: DataFrame, logins: DataFrame) -> DataFrame:
+    """Add the user agents of each trigger login and of its previous login.
+
+    User agents can be several kilobytes, so the login sequence does not carry
+    them; only the logins named by the (few) triggers are looked up, by id.
+    """
+    wanted = triggers.select(F.col("login_id")).unionByName(triggers.select(F.col("prev_login_id").alias("login_id")))
+    agents = (
+        logins.select("login_id", "useragent")
+        .join(wanted.distinct(), "login_id", "left_semi")
+        .dropDuplicates(["login_id"])
+    )
+    recent = agents.select("login_id", F.col("useragent").alias("recent_useragent"))
+    prev = agents.select(F.col("login_id").alias("prev_login_id"), F.col("useragent").alias("prev_useragent"))
+    return triggers.join(recent, "login_id", "left").join(prev, "prev_login_id", "left")
 
 
 def card_matches(
@@ -205,11 +226,12 @@ def scored_reactivations(
     if rules.seed:
         seed = active_users(logins, rules.as_of, rules.lookback, users, rules.country)
         logins = histories_of(logins, seed)
-    seq = login_sequence(logins.select("login_id", "user_id", "login_datetime", "useragent"), ["useragent"])
+    seq = login_sequence(logins.select("login_id", "user_id", "login_datetime"))
     triggers = reactivation_triggers(seq, rules.min_months)
     if rules.recent_only:
         cutoff = ts_lit(rules.as_of) - F.lit(rules.lookback)
         triggers = triggers.where(F.col("recent_login_datetime") > cutoff)
+    triggers = attach_useragents(triggers, logins)
     if rules.materialize:
         triggers = materialize(triggers)
     if not resolved:

@@ -30,6 +30,7 @@ from tripwire.plans import inputs
 from tripwire.plans.reactivation import (
     REPORT_COLUMNS,
     ReactivationRules,
+    attach_useragents,
     card_activity,
     new_card_candidates,
     reactivation_triggers,
@@ -91,8 +92,8 @@ def replayed_queues(
         recent = recent.join(users.where(F.col("country") == rules.country).select("user_id"), "user_id", "left_semi")
     seed = recent.distinct()
     history = histories_of(logins, seed.select("user_id").distinct())
-    seq = login_sequence(history.select("login_id", "user_id", "login_datetime", "useragent"), ["useragent"])
-    triggers = reactivation_triggers(seq, rules.min_months)
+    seq = login_sequence(history.select("login_id", "user_id", "login_datetime"))
+    triggers = attach_useragents(reactivation_triggers(seq, rules.min_months), history)
     run_triggers = seed.join(triggers, "user_id").where(F.col("recent_login_datetime") <= F.col("as_of"))
 
     settled, moving = _deposit_states(deposit_rows, runs_col, first_run)
