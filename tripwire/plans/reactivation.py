@@ -87,7 +87,7 @@ def attach_useragents(triggers: DataFrame, logins: DataFrame) -> DataFrame:
     wanted = triggers.select(F.col("login_id")).unionByName(triggers.select(F.col("prev_login_id").alias("login_id")))
     agents = (
         logins.select("login_id", "useragent")
-        .join(wanted.distinct(), "login_id", "left_semi")
+        .join(wanted, "login_id", "left_semi")
         .dropDuplicates(["login_id"])
     )
     recent = agents.select("login_id", F.col("useragent").alias("recent_useragent"))
@@ -231,7 +231,6 @@ def scored_reactivations(
     if rules.recent_only:
         cutoff = ts_lit(rules.as_of) - F.lit(rules.lookback)
         triggers = triggers.where(F.col("recent_login_datetime") > cutoff)
-    triggers = attach_useragents(triggers, logins)
     if rules.materialize:
         triggers = materialize(triggers)
     if not resolved:
@@ -240,7 +239,7 @@ def scored_reactivations(
         triggers, deposits, payment_methods, rules.window, rules.card_methods, rules.card_key, rules.amount_col
     )
     activity = card_activity(matches, rules.window, rules.grain)
-    candidates = new_card_candidates(triggers, activity, rules.grain)
+    candidates = attach_useragents(new_card_candidates(triggers, activity, rules.grain), logins)
     return score_candidates(candidates, rules.high, rules.medium)
 
 

@@ -93,7 +93,7 @@ def replayed_queues(
     seed = recent.distinct()
     history = histories_of(logins, seed.select("user_id").distinct())
     seq = login_sequence(history.select("login_id", "user_id", "login_datetime"))
-    triggers = attach_useragents(reactivation_triggers(seq, rules.min_months), history)
+    triggers = reactivation_triggers(seq, rules.min_months)
     run_triggers = seed.join(triggers, "user_id").where(F.col("recent_login_datetime") <= F.col("as_of"))
 
     settled, moving = _deposit_states(deposit_rows, runs_col, first_run)
@@ -122,7 +122,7 @@ def replayed_queues(
     )
     with_cards = matched.join(pm, on, "left").drop("pm_user")
     activity = card_activity(with_cards, rules.window, rules.grain, by=("as_of",))
-    candidates = new_card_candidates(run_triggers, activity, rules.grain, by=("as_of",))
+    candidates = attach_useragents(new_card_candidates(run_triggers, activity, rules.grain, by=("as_of",)), history)
     return score_candidates(candidates, rules.high, rules.medium, by=("as_of",))
 
 
