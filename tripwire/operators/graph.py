@@ -1,6 +1,7 @@
-"""Account-link graphs: users are linked when they share an entity (a device or a
-registered card).  The graph is kept bipartite (user -- entity) so an entity
-shared by many users costs one row per user instead of one per pair.
+"""Link graphs: connected components and short-distance exposure.
+
+Account links are kept bipartite (user -- entity), so an entity shared by many
+users costs one row per user instead of one per pair.
 """
 
 from __future__ import annotations
@@ -24,36 +25,73 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(user_id, component): the smallest user_id connected to each user through
-    shared entities.  Only users with at least one edge appear.
+def _fingerprint(links: DataFrame) -> tuple[int, int]:
+    """Row count and order-free checksum of a set of links."""
+    row = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first()
+    return row[0], row[1] or 0
+
 
-    Min-label propagation alternates user -> entity -> user minima, then
-    shortcuts every label to its own label's label (pointer jumping), which
-    shortens long chains geometrically.  Each round is a few keyed aggregations
-    and joins; labels are checkpointed every round.  The loop reads one number
-    per round (how many labels changed) on the driver.
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, component): the smallest node reachable from each node.
+
+    ``links`` has two columns of one orderable type; rows with a null or with
+    equal ends link nothing, and only nodes with a link to another node appear.
+
+    Each round connects every node's larger neighbours to its smallest
+    neighbour, then every node's smaller neighbours to the smallest of them.
+    Both steps keep components intact and turn them into stars around their
+    smallest node in a number of rounds that grows with the logarithm of the
+    longest chain.  Links are checkpointed every round; the driver reads one
+    count and checksum per round and stops when a round changes nothing.
     """
-    e = _cut(edges.select("user_id", "entity"))
-    labels = _cut(e.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
-        entity_min = e.join(labels, "user_id").groupBy("entity").agg(F.min("label").alias("elabel"))
-        via = e.join(entity_min, "entity").groupBy("user_id").agg(F.min("elabel").alias("nlabel"))
-        step = labels.join(via, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+    a, b = links.columns
+    edges = _cut(
+        links.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+        .distinct()
+    )
+    seen = _fingerprint(edges)
+    while seen[0]:
+        both = edges.select(F.col("low").alias("node"), F.col("high").alias("other")).unionByName(
+            edges.select(F.col("high").alias("node"), F.col("low").alias("other"))
         )
-        parent = step.select(F.col("user_id").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "user_id", F.least("label", F.coalesce("grand", "label")).alias("label")
+        nearest = both.groupBy("node").agg(F.min("other").alias("smallest"))
+        large = (
+            both.join(nearest, "node")
+            .where(F.col("other") > F.col("node"))
+            .select(F.col("other").alias("high"), F.least("node", "smallest").alias("low"))
+            .distinct()
         )
-        jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "user_id").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        lowest = large.groupBy("high").agg(F.min("low").alias("root"))
+        edges = _cut(
+            large.join(lowest, "high")
+            .where(F.col("low") != F.col("root"))
+            .select(F.col("low").alias("high"), F.col("root").alias("low"))
+            .unionByName(lowest.select("high", F.col("root").alias("low")))
+            .distinct()
+        )
+        now = _fingerprint(edges)
+        if now == seen:
+            break
+        seen = now
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+        edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(user_id, component): the smallest user_id connected to each user through
+    shared entities.  Only users with at least one edge appear; a user who
+    shares nothing is its own component."""
+    e = _cut(edges.select("user_id", "entity").dropna().distinct())
+    smallest = e.groupBy("entity").agg(F.min("user_id").alias("hub"))
+    found = link_components(e.join(smallest, "entity").select("user_id", "hub"))
+    return (
+        e.select("user_id")
+        .distinct()
+        .join(found.withColumnRenamed("node", "user_id"), "user_id", "left")
+        .select("user_id", F.coalesce("component", "user_id").alias("component"))
+    )
 
 
 def hops_from_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
