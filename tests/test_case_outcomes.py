@@ -14,12 +14,8 @@ from tripwire.plans import sketches_sql as sks
 CASES = [
     (co, cos, "case_review_backlog"),
     (co, cos, "confirmed_loss_by_month"),
-    (co, cos, "daily_reactivation_alerts"),
-    (co, cos, "alert_outcome_precision"),
-    (co, cos, "top_risky_users"),
     (co, cos, "threshold_calibration_grid"),
     (co, cos, "reactivation_card_reuse"),
-    (co, cos, "confirmed_case_recall"),
     (dr, drs, "multi_horizon_draining"),
     (dr, drs, "stored_vs_new_card_draining"),
     (lk, lks, "shared_card_accounts"),

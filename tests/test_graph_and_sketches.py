@@ -2,6 +2,9 @@
 counts within their stated error bounds."""
 
 from collections import defaultdict
+from datetime import datetime
+
+from pyspark.sql import functions as F
 
 from tests.compare import duck_rows
 from tripwire.plans import links, sketches
@@ -191,3 +194,27 @@ def test_linked_reactivation_alerts_match_union_find(spark, data_root):
             assert got[login_id] == (cid, size, others)
         else:
             assert got[login_id] == (None, None, 0)
+
+
+def test_long_chain_is_one_component(spark):
+    from tripwire.operators.graph import connected_components
+
+    pairs = [(u, e) for u in range(2000) for e in (u, u + 1)]  # neighbours share an entity
+    found = connected_components(spark.createDataFrame(pairs, "user_id long, entity long"))
+    assert {tuple(r) for r in found.collect()} == {(u, 0) for u in range(2000)}
+
+
+def test_empty_values_count_as_values(spark, tmp_path):
+    from tripwire.plans.sketches import approx_devices_per_user
+    from tripwire.sources.schema import LOGINS
+
+    row = dict.fromkeys(LOGINS.column_names) | {"login_id": 1, "user_id": 1, "login_datetime": datetime(2024, 1, 1), "device_id": ""}
+    spark.createDataFrame([row], LOGINS.schema).write.parquet(str(tmp_path / "logins.parquet"))
+    assert [tuple(r) for r in approx_devices_per_user(spark, str(tmp_path)).collect()] == [(1, 1, 0)]
+
+
+def test_mailbox_ignores_any_white_space(spark):
+    from tripwire.functions.text import mailbox
+
+    rows = spark.createDataFrame([("\t A.b+x@Mail.com\n",)], "email string")
+    assert rows.select(mailbox(F.col("email"))).first()[0] == "a.b@mail.com"

@@ -42,7 +42,7 @@ def test_write_run_replaces_only_its_own_run(spark, tmp_path):
     from tripwire.sources.sinks import read_runs
 
     got = sorted((r.as_of, r.x) for r in read_runs(spark, path, "as_of").collect())
-    assert got == [("2025-01-01T00-00-00", 3), ("2025-01-02T00-00-00", 2)]
+    assert got == [(datetime(2025, 1, 1), 3), (datetime(2025, 1, 2), 2)]
 
 
 def test_conform_fails_on_missing_required_column(spark):

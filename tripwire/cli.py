@@ -3,7 +3,8 @@
     python -m tripwire <job> <input folder> <output folder> [--as-of "2025-01-01 00:00:00"]
     spark-submit tripwire/cli.py <job> <input folder> <output folder>
 
-Jobs that take an ``as_of`` store each run under ``<output>`` so that a later
+Jobs that judge a time take it from ``--as-of`` (UTC; by default the current
+time) and store each run under ``<output>`` so that a later
 run for the same time supersedes an earlier one (read them back with
 ``tripwire.sources.sinks.read_runs``); other jobs write to ``<output>``, which
 must not exist yet.  Nothing existing is deleted.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -65,13 +67,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--as-of", dest="as_of")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tripwire-{args.job}").getOrCreate()
     job = registry[args.job]
-    takes_as_of = "as_of" in inspect.signature(job).parameters or args.job.startswith(
-        ("dormant_reactivation", "tokenized_card_abuse")
-    )
-    if args.as_of and takes_as_of:
-        write_run(job(spark, args.input, as_of=args.as_of), args.output, "as_of", args.as_of)
+    params = inspect.signature(job).parameters
+    takes_as_of = "as_of" in params or any(p.kind is p.VAR_KEYWORD for p in params.values()) and args.job != "point_in_time_replay"
+    if args.as_of and not takes_as_of:
+        parser.error(f"{args.job} doesn't depend on a time; leave out --as-of")
+    spark = SparkSession.builder.appName(f"tripwire-{args.job}").getOrCreate()
+    if takes_as_of:
+        as_of = args.as_of or datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
+        write_run(job(spark, args.input, as_of=as_of), args.output, "as_of", as_of)
     else:
         job(spark, args.input).write.mode("errorifexists").parquet(args.output)
 

@@ -1,7 +1,7 @@
 """Time expressions over ``timestamp_ntz`` columns holding UTC wall-clock values.
 
-All of them work on the wall clock directly, so they never depend on the
-session time zone.
+All of them work on the fields of the wall clock, so they never depend on the
+session time zone or its clock changes.
 """
 
 from __future__ import annotations
@@ -11,8 +11,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = "1970-01-01 00:00:00"
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -27,7 +25,14 @@ def ts_lit(value: str | datetime) -> Column:
 
 def epoch_micros(c: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 on the wall clock."""
-    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), col(c))
+    t = col(c)
+    seconds = F.unix_date(F.to_date(t)).cast("bigint") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def elapsed_micros(prev: str | Column, cur: str | Column) -> Column:
+    """Microseconds from one time to another."""
+    return epoch_micros(cur) - epoch_micros(prev)
 
 
 def micros(delta: timedelta) -> int:
@@ -52,20 +57,20 @@ def hour_boundary_gap(prev: str | Column, cur: str | Column) -> Column:
 
 def elapsed_whole_hours(prev: str | Column, cur: str | Column) -> Column:
     """Whole hours elapsed between two times (10:59 -> 10:00 next day is 23)."""
-    return F.timestamp_diff("HOUR", col(prev), col(cur)).cast("bigint")
+    return (elapsed_micros(prev, cur) / 3.6e9).cast("bigint")
 
 
 def elapsed_seconds(prev: str | Column, cur: str | Column) -> Column:
     """Elapsed time in seconds as a double, to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", col(prev), col(cur)).cast("double") / 1e6
+    return elapsed_micros(prev, cur).cast("double") / 1e6
 
 
 def elapsed_minutes(prev: str | Column, cur: str | Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", col(prev), col(cur)).cast("double") / 6e7
+    return elapsed_micros(prev, cur).cast("double") / 6e7
 
 
 def elapsed_hours(prev: str | Column, cur: str | Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", col(prev), col(cur)).cast("double") / 3.6e9
+    return elapsed_micros(prev, cur).cast("double") / 3.6e9
 
 
 def month_start(c: str | Column) -> Column:

@@ -12,6 +12,7 @@ from tripwire.operators.range_join import range_join
 from tripwire.operators.sequence import login_sequence
 from tripwire.plans import inputs
 from tripwire.plans.reactivation import CARD_METHODS, whole_history_alerts
+from tripwire.session import materialize
 
 CONFIRMED = "confirmed_ato"
 MONEY_SUM = "decimal(20,2)"
@@ -178,22 +179,53 @@ def reactivation_card_reuse(
     )
 
 
-def confirmed_case_recall(spark: SparkSession, base_dir: str, horizon: timedelta = timedelta(days=90)) -> DataFrame:
-    """Per case source: confirmed takeover cases, and how many of them were
-    preceded within 90 days (up to the opening time) by a reactivation alert or a
-    fingerprint-change trigger of the same account -- the detectors' recall."""
+def detector_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(user_id, signal_at, detector) of every alert of both detectors."""
     from tripwire.plans.incremental import daily_fingerprint_alerts
 
-    cases = inputs.case_reviews(spark, base_dir).where(F.col("outcome") == CONFIRMED).select(
-        "case_id", "user_id", "source", "opened_at"
-    )
     reactivations = whole_history_alerts(spark, base_dir).select(
         "user_id", F.col("recent_login_datetime").alias("signal_at"), F.lit("reactivation").alias("detector")
     )
     fingerprints = daily_fingerprint_alerts(spark, base_dir).select(
         "user_id", F.col("login_datetime").alias("signal_at"), F.lit("fingerprint").alias("detector")
     )
-    signals = reactivations.unionByName(fingerprints)
+    return reactivations.unionByName(fingerprints)
+
+
+def detector_overlap_by_month(spark: SparkSession, base_dir: str, horizon: timedelta = timedelta(days=90)) -> DataFrame:
+    """How much the two detectors add to each other, per month: accounts with
+    alerts of both, of one alone and of any; and accounts with a confirmed takeover
+    opened in the month, by the alerts of the ``horizon`` before their cases."""
+    signals = materialize(detector_signals(spark, base_dir))
+    both = [F.max(F.col("detector") == d).alias(d) for d in ("reactivation", "fingerprint")]
+    r, f = (F.coalesce(d, F.lit(False)) for d in ("reactivation", "fingerprint"))
+
+    def counts(users: DataFrame, names: list[str]) -> DataFrame:
+        kinds = (r | f, r & f, r & ~f, f & ~r, ~r & ~f)
+        return users.groupBy("month_start").agg(*[F.count_if(k).alias(n) for k, n in zip(kinds, names)])
+
+    alerted = signals.groupBy(month_start("signal_at").alias("month_start"), "user_id").agg(*both)
+    alerts = counts(alerted, ["either_users", "both_users", "reactivation_only_users", "fingerprint_only_users"])
+    cases = inputs.case_reviews(spark, base_dir).where(F.col("outcome") == CONFIRMED).select("case_id", "user_id", "opened_at")
+    before = range_join(cases, signals, "user_id", "opened_at", horizon, "signal_at", before=True).groupBy("case_id").agg(*both)
+    users = (
+        cases.join(before, "case_id", "left")
+        .groupBy(month_start("opened_at").alias("month_start"), "user_id")
+        .agg(F.max("reactivation").alias("reactivation"), F.max("fingerprint").alias("fingerprint"))
+    )
+    names = ["either", "both", "reactivation_only", "fingerprint_only", "neither"]
+    confirmed = counts(users, [f"confirmed_{n}" for n in names])
+    return alerts.join(confirmed, "month_start", "full").na.fill(0)
+
+
+def confirmed_case_recall(spark: SparkSession, base_dir: str, horizon: timedelta = timedelta(days=90)) -> DataFrame:
+    """Per case source: confirmed takeover cases, and how many of them were
+    preceded within 90 days (up to the opening time) by a reactivation alert or a
+    fingerprint-change trigger of the same account -- the detectors' recall."""
+    cases = inputs.case_reviews(spark, base_dir).where(F.col("outcome") == CONFIRMED).select(
+        "case_id", "user_id", "source", "opened_at"
+    )
+    signals = detector_signals(spark, base_dir)
     hits = range_join(cases, signals, "user_id", "opened_at", horizon, "signal_at", before=True)
     per_case = hits.groupBy("case_id").agg(
         F.max(F.col("detector") == "reactivation").alias("by_reactivation"),

@@ -1,7 +1,5 @@
 """Reference SQL (DuckDB dialect) for the case analytics and rule calibration."""
 
-from tripwire.plans.reactivation_sql import WHOLE_HISTORY_ALERTS_SQL
-
 CASE_REVIEW_BACKLOG_SQL = """
 SELECT source, count(*) AS open_cases, min(opened_at) AS oldest_opened, count(DISTINCT user_id) AS users
 FROM case_reviews WHERE closed_at IS NULL GROUP BY source
@@ -13,34 +11,6 @@ SELECT CAST(date_trunc('month', opened_at) AS DATE) AS month_start, count(*) AS
 FROM case_reviews WHERE outcome = 'confirmed_ato' GROUP BY 1
 """
 
-DAILY_REACTIVATION_ALERTS_SQL = WHOLE_HISTORY_ALERTS_SQL
-
-ALERT_OUTCOME_PRECISION_SQL = f"""
-WITH a AS ({WHOLE_HISTORY_ALERTS_SQL}),
-m AS (
-  SELECT a.login_id, a.risk_tier,
-         coalesce(bool_or(c.outcome IS NOT NULL), false) AS reviewed,
-         coalesce(bool_or(c.outcome = 'confirmed_ato'), false) AS confirmed
-  FROM a LEFT JOIN case_reviews c ON c.user_id = a.user_id
-    AND c.opened_at BETWEEN a.recent_login_datetime AND a.recent_login_datetime + INTERVAL 90 DAY
-  GROUP BY a.login_id, a.risk_tier)
-SELECT risk_tier, count(*) AS alerts, count(*) FILTER (WHERE reviewed) AS reviewed,
-       count(*) FILTER (WHERE confirmed) AS confirmed,
-       CASE WHEN count(*) FILTER (WHERE reviewed) = 0 THEN NULL
-            ELSE CAST(count(*) FILTER (WHERE confirmed) AS DOUBLE) / count(*) FILTER (WHERE reviewed)
-       END AS confirmed_rate
-FROM m GROUP BY risk_tier
-"""
-
-TOP_RISKY_USERS_SQL = f"""
-WITH a AS ({WHOLE_HISTORY_ALERTS_SQL}),
-u AS (SELECT user_id, max(risk_score) AS best_score, count(*) AS alerts,
-             CAST(sum(total_amount) AS DECIMAL(20, 2)) AS total_amount FROM a GROUP BY user_id)
-SELECT CAST(row_number() OVER (ORDER BY best_score DESC, total_amount DESC, user_id) AS INTEGER) AS rank_no,
-       user_id, best_score, alerts, total_amount
-FROM u ORDER BY rank_no LIMIT 100
-"""
-
 THRESHOLD_CALIBRATION_GRID_SQL = """
 WITH l AS (SELECT DISTINCT login_id, user_id, login_datetime FROM logins),
 d AS (
@@ -93,24 +63,3 @@ SELECT n.user_id, n.card AS card_number_masked, n.t AS first_return, min(u.t) AS
 FROM new n JOIN used u ON u.user_id = n.user_id AND u.card = n.card AND u.t > n.t
 GROUP BY 1, 2, 3
 """
-
-CONFIRMED_CASE_RECALL_SQL = f"""
-WITH r AS (SELECT user_id, recent_login_datetime AS signal_at FROM ({WHOLE_HISTORY_ALERTS_SQL})),
-l AS (SELECT DISTINCT login_id, user_id, login_datetime, iso2, device_type FROM logins),
-s AS (SELECT *, lag(login_datetime) OVER w AS prev_dt, lag(iso2) OVER w AS prev_iso2,
-             lag(device_type) OVER w AS prev_device
-      FROM l WINDOW w AS (PARTITION BY user_id ORDER BY login_datetime, login_id)),
-f AS (SELECT user_id, login_datetime AS signal_at FROM s
-      WHERE iso2 <> prev_iso2 AND device_type <> prev_device
-        AND date_diff('hour', prev_dt, login_datetime) < 24),
-c AS (SELECT case_id, user_id, source, opened_at,
-             EXISTS (SELECT 1 FROM r WHERE r.user_id = k.user_id
-                     AND r.signal_at BETWEEN k.opened_at - INTERVAL 90 DAY AND k.opened_at) AS by_r,
-             EXISTS (SELECT 1 FROM f WHERE f.user_id = k.user_id
-                     AND f.signal_at BETWEEN k.opened_at - INTERVAL 90 DAY AND k.opened_at) AS by_f
-      FROM case_reviews k WHERE outcome = 'confirmed_ato')
-SELECT source, count(*) AS confirmed_cases, count(*) FILTER (WHERE by_r) AS caught_by_reactivation,
-       count(*) FILTER (WHERE by_f) AS caught_by_fingerprint,
-       count(*) FILTER (WHERE by_r OR by_f) AS caught_by_either
-FROM c GROUP BY source
-"""

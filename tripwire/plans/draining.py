@@ -12,24 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.functions.time import plus
+from tripwire.operators.dedupe import current_deposits_of
 from tripwire.operators.range_join import range_join
 from tripwire.operators.window_totals import multi_window_totals
 from tripwire.plans import inputs
 from tripwire.plans.fingerprint import fingerprint_triggers
+from tripwire.session import materialize
 
 MONEY_SUM = "decimal(20,2)"
 HORIZONS = (("30m", timedelta(minutes=30)), ("2h", timedelta(hours=2)), ("6h", timedelta(hours=6)),
             ("24h", timedelta(hours=24)))
 
 
+def _triggers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The few triggers, computed once: the plans read them several times."""
+    return materialize(fingerprint_triggers(inputs.logins(spark, base_dir)).select("user_id", "login_id", "last_login"))
+
+
+def _deposits_of(spark: SparkSession, base_dir: str, triggers: DataFrame, *columns: str) -> DataFrame:
+    """The current deposits of users with a trigger."""
+    rows = inputs.deposits_raw(spark, base_dir).select("deposit_id", "user_id", "status", "amount", "dep_datetime", *columns)
+    return current_deposits_of(rows, triggers)
+
+
 def multi_horizon_draining(spark: SparkSession, base_dir: str, horizons=HORIZONS) -> DataFrame:
     """Approved deposit counts and amounts within 30 minutes, 2, 6 and 24 hours
     of each trigger.  One running sum over each user's approved deposits serves
     all horizons, so no trigger is paired with each of its deposits."""
-    triggers = fingerprint_triggers(inputs.logins(spark, base_dir)).select("user_id", "login_id", "last_login")
-    approved = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "amount"]).where(
-        F.col("status") == "approved"
-    )
+    triggers = _triggers(spark, base_dir)
+    approved = _deposits_of(spark, base_dir, triggers).where(F.col("status") == "approved")
     values = {"approved": F.lit(1).cast("bigint"), "approved_amount": F.col("amount")}
     totals = multi_window_totals(
         triggers, "login_id", "last_login", approved, "user_id", "dep_datetime", values, timedelta(0),
@@ -50,8 +61,8 @@ def stored_vs_new_card_draining(
 ) -> DataFrame:
     """Split each trigger's next 30 minutes of deposits between cards stored
     before the login, cards added after it, and the rest."""
-    triggers = fingerprint_triggers(inputs.logins(spark, base_dir)).select("user_id", "login_id", "last_login")
-    deps = inputs.deposits(spark, base_dir, ["user_id", "dep_datetime", "amount", "card_number_masked"]).select(
+    triggers = _triggers(spark, base_dir)
+    deps = _deposits_of(spark, base_dir, triggers, "card_number_masked").select(
         "user_id", "deposit_id", "dep_datetime", "amount", F.col("card_number_masked").alias("dep_card")
     )
     pairs = range_join(triggers, deps, "user_id", "last_login", window, "dep_datetime")

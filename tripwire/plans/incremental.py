@@ -28,10 +28,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwire.operators.dedupe import current_deposits_of
 from tripwire.operators.sequence import login_sequence
+from tripwire.session import materialize
 from tripwire.sources.sinks import committed, read_latest, write_attempt
 from tripwire.plans import inputs
 from tripwire.plans.fingerprint import (
+    DEPOSIT_COLUMNS,
     FingerprintRules,
     attach_outcomes,
     fingerprint_changes,
@@ -62,12 +65,19 @@ REACTIVATION_ALERT_COLUMNS = [
 # ---------------------------------------------------------------- batch forms
 
 
-def fingerprint_alert_rows(logins: DataFrame, deposits: DataFrame, rules: FingerprintRules) -> DataFrame:
-    """Trigger-grain fingerprint alerts over the given logins."""
+def fingerprint_alert_rows(
+    logins: DataFrame, deposits: DataFrame, rules: FingerprintRules, resolved: bool = True
+) -> DataFrame:
+    """Trigger-grain fingerprint alerts over the given logins.  With
+    ``resolved=False`` ``deposits`` holds raw feed rows, of which only those of
+    users with a trigger are resolved."""
     seq = login_sequence(
         logins.select("login_id", "user_id", "login_datetime", "iso2", "device_type"), ["iso2", "device_type"]
     )
     triggers = fingerprint_changes(fingerprint_transitions(seq, rules.gap_mode), rules.max_gap_hours)
+    if not resolved:
+        triggers = materialize(triggers)  # read three times below
+        deposits = current_deposits_of(deposits, triggers)
     outcomes = window_outcomes(triggers, deposits, rules.window, "event")
     rows = attach_outcomes(triggers, outcomes, "event")
     return rows.select(
@@ -83,8 +93,9 @@ def daily_fingerprint_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     the union of every daily run, computed in one pass."""
     return fingerprint_alert_rows(
         inputs.logins(spark, base_dir),
-        inputs.deposits(spark, base_dir, ["user_id", "amount", "dep_datetime"]),
+        inputs.deposits_raw(spark, base_dir).select(*DEPOSIT_COLUMNS),
         FingerprintRules(seed=False, grain="event"),
+        resolved=False,
     )
 
 
@@ -220,12 +231,6 @@ def resume(spark: SparkSession, state_dir: str, last_day: date, run_day) -> list
 
 def read_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The latest committed alerts of every day, with ``alert_date``."""
-    parts = [
-        spark.read.parquet(r.folder).withColumn("alert_date", F.lit(r.key.split("=", 1)[1]).cast("date"))
-        for r in committed(spark, state_dir).collect()
-        if r.key.startswith("alerts/alert_date=")
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = committed(spark, state_dir).where(F.col("key").startswith("alerts/alert_date=")).collect()
+    alerts = spark.read.option("basePath", f"{state_dir.rstrip('/')}/alerts").parquet(*[r.folder for r in found])
+    return alerts.withColumn("alert_date", F.col("alert_date").cast("date")).drop("attempt")

@@ -178,7 +178,7 @@ def risk_score(useragent_changed: Column, new_cards: Column, deposits: Column, f
     return (
         F.when(useragent_changed, 1).otherwise(0)
         + F.when(new_cards > 1, 2).otherwise(1)
-        + F.when(deposits > 5, 2).when(deposits <= 5, 1).otherwise(0)
+        + F.when(deposits > 5, 2).otherwise(1)
         + F.when(failures > 2, 1).otherwise(0)
     ).cast("int")
 

@@ -28,6 +28,7 @@ from tripwire.operators.range_join import range_join
 from tripwire.operators.sequence import login_sequence
 from tripwire.plans import inputs
 from tripwire.plans.reactivation import (
+    DEPOSIT_COLUMNS,
     REPORT_COLUMNS,
     ReactivationRules,
     attach_useragents,
@@ -96,7 +97,7 @@ def replayed_queues(
     triggers = reactivation_triggers(seq, rules.min_months)
     run_triggers = seed.join(triggers, "user_id").where(F.col("recent_login_datetime") <= F.col("as_of"))
 
-    settled, moving = _deposit_states(deposit_rows, runs_col, first_run)
+    settled, moving = _deposit_states(deposit_rows.select(*DEPOSIT_COLUMNS), runs_col, first_run)
     pick = [
         "user_id", "deposit_id", F.col("status").alias("dep_status"), F.col(rules.amount_col).alias("dep_amount"),
         "dep_datetime", F.col("card_number_masked").alias("dep_card"),
@@ -131,6 +132,8 @@ def point_in_time_replay(
 ) -> DataFrame:
     """The daily GB reactivation queue replayed at every midnight from ``first``
     to ``last``, each run using only the data that existed at its time."""
+    if unknown := {"card_key", "recent_only", "seed"} & overrides.keys():
+        raise ValueError(f"the replay doesn't support {', '.join(sorted(unknown))}")
     rules = replace(ReactivationRules(), **overrides)
     out = replayed_queues(
         inputs.logins(spark, base_dir),

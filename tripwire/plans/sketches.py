@@ -22,12 +22,17 @@ PER_DAY_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct(column: str, lg_k: int):
+    """Estimated distinct values.  The sketch ignores empty strings, so every value gets a prefix."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), lg_k))
+
+
 def approx_devices_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct devices and network addresses per account."""
     logins = inputs.logins(spark, base_dir)
     return logins.groupBy("user_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("device_id", PER_USER_LG_K)).alias("devices"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("ip_address", PER_USER_LG_K)).alias("ips"),
+        _distinct("device_id", PER_USER_LG_K).alias("devices"),
+        _distinct("ip_address", PER_USER_LG_K).alias("ips"),
     )
 
 
@@ -84,7 +89,7 @@ def approx_card_testing_ips(spark: SparkSession, base_dir: str, min_cards: int =
     """Deposit addresses that tried many distinct cards, with exact failure counts."""
     deps = inputs.deposits_raw(spark, base_dir).where(F.col("ip_address").isNotNull())
     per_ip = deps.groupBy("ip_address").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("card_number_masked", PER_DAY_LG_K)).alias("cards"),
+        _distinct("card_number_masked", PER_DAY_LG_K).alias("cards"),
         F.count_if(F.col("status") == "failed").alias("failed"),
     )
     return per_ip.where(F.col("cards") >= min_cards)

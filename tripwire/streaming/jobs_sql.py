@@ -1,7 +1,5 @@
 """Reference SQL (DuckDB dialect) for the final results of the streaming jobs."""
 
-from tripwire.plans.incremental_sql import DAILY_FINGERPRINT_ALERTS_SQL
-from tripwire.plans.reactivation_sql import WHOLE_HISTORY_ALERTS_SQL
 
 _D = """WITH d AS (
   SELECT * FROM deposits
@@ -54,9 +52,3 @@ SELECT p.pm_id, n.login_id, n.user_id, n.device_id,
 FROM n JOIN payment_methods p ON p.user_id = n.user_id
   AND p.registered_at BETWEEN n.login_datetime AND n.login_datetime + INTERVAL 1 HOUR
 """
-
-STREAMING_FINGERPRINT_ALERTS_SQL = f"""
-SELECT * EXCLUDE (alert_date) FROM ({DAILY_FINGERPRINT_ALERTS_SQL})
-"""
-
-STREAMING_REACTIVATION_ALERTS_SQL = WHOLE_HISTORY_ALERTS_SQL
