@@ -7,7 +7,7 @@ input, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.llm.byte_bpe import tokenize
@@ -15,31 +15,43 @@ from tripwire.llm.decontamination import remove_benchmark
 from tripwire.llm.language import UNDETERMINED, identify_languages, learn_samples
 from tripwire.llm.line_dedup import drop_recurring_lines
 from tripwire.llm.ngram_join import similar_groups
+from tripwire.llm.text import quoted
 from tripwire.session import new_work_dir
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all columns but the text in one, so that no operator meets a name of its own."""
+    return docs.select("doc_id", "text", F.struct(*quoted([c for c in docs.columns if c != "text"])).alias("row"))
+
+
+def unpacked(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with the text that an operator returned."""
+    changed = {"text": F.col("text")} | changed
+    return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents in no learned language: without a letter, or long ones that
     no sample explains better than letter by letter.  A missing lang is filled in."""
-    found = identify_languages(docs.withColumn("_text", F.col("text")), learn_samples(docs))
-    known = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("phrase_length") >= 2.5) | (F.length("_text") < 200)))
-    return known.withColumn("text", F.col("_text")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = identify_languages(packed(docs).withColumn("whole", F.col("text")), learn_samples(docs))
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("phrase_length") >= 2.5) | (F.length("whole") < 200)))
+    return unpacked(known, docs, text=F.col("whole"), lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop lines that recur across documents, and documents that hold nothing else."""
-    return drop_recurring_lines(docs).where("n_dropped = 0 OR n_dropped < n_lines").select(*docs.columns)
+    return unpacked(drop_recurring_lines(packed(docs)).where("n_dropped = 0 OR n_dropped < n_lines"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its five-word sequences."""
     groups = similar_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*quoted(docs.columns))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the documents."""
-    return remove_benchmark(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")).select(*docs.columns)
+    return unpacked(remove_benchmark(packed(docs), spark.read.parquet(f"{base_dir}/benchmark.parquet")), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

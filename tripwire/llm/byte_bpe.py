@@ -153,7 +153,7 @@ def tokenize(docs: DataFrame, rank_file: str | None = None, keep_ids: bool = Tru
                 columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
             yield pa.record_batch([*[batch.column(c) for c in out], *columns], [*out, *made])
 
-    return docs.select(*[f"`{c}`" for c in rest]).mapInArrow(run, schema)
+    return docs.select(*tx.quoted(rest)).mapInArrow(run, schema)
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -207,7 +207,7 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, ke
     """
     made = {"n_words", "hit_words", "items", "n_hit", "n_items", "contaminated"}
     rest = [c for c in docs.columns if c.lower() not in made]
-    spark, out = docs.sparkSession, docs.select(*rest)
+    spark, out = docs.sparkSession, docs.select(*tx.quoted(rest))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1

@@ -171,7 +171,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
             )
 
     whole = docs.select(
-        *[f"`{c}`" for c in rest], F.lower("text").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+        *tx.quoted(rest), F.lower("text").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
     )
     return whole.mapInArrow(run, schema)
 

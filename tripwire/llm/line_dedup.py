@@ -136,7 +136,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_constants
                 texts = pa.array(texts, pa.string())
             yield pa.record_batch([*[texts if c == "text" else batch.column(c) for c in kept], pa.array(total), pa.array(gone)], [*kept, "n_lines", "n_dropped"])
 
-    return docs.select(*kept).join(drops, "doc_id", "left").mapInArrow(run, tx.result_schema(docs, kept, "n_lines long, n_dropped long"))
+    return docs.select(*tx.quoted(kept)).join(drops, "doc_id", "left").mapInArrow(run, tx.result_schema(docs, kept, "n_lines long, n_dropped long"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:

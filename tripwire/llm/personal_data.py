@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwire.llm import text as tx
 from tripwire.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "other")
@@ -159,7 +160,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None, thres
     characters, the end is exclusive, and kind is a position in ``KINDS``.  The
     strict kinds are always complete; the classifier adds spans of the kind
     ``other`` where none of them lies.  A null text counts as empty."""
-    others = [c for c in docs.columns if c.lower() not in {"text", "spans"}]
+    others = tx.quoted([c for c in docs.columns if c.lower() not in {"text", "spans"}])
     strict = _prepared(docs, others).withColumn("_strict", F.concat(*[_found(k) for k in KINDS[:4]]))
     more = F.expr(f"cast(array() AS array<{_SPAN}>)")
     if classifier:

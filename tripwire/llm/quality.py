@@ -185,7 +185,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
                 [*[batch.column(c) for c in rest], pa.array(score), pa.array((score >= 0.5).astype(np.int32))], [*rest, "score", "predicted"]
             )
 
-    return docs.select(*[f"`{c}`" for c in rest], "text").mapInArrow(run, schema)
+    return docs.select(*tx.quoted(rest), "text").mapInArrow(run, schema)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

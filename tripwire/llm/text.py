@@ -99,6 +99,11 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(mix(total))
 
 
+def quoted(columns: list[str]) -> list[str]:
+    """Column names as ``select`` takes them, whatever characters they have."""
+    return ["`" + c.replace("`", "``") + "`" for c in columns]
+
+
 def result_schema(docs: DataFrame, kept: list[str], made: str) -> StructType:
     """The types of the ``kept`` columns of ``docs``, then those of the DDL text ``made``."""
     own = {f.name: f for f in docs.schema.fields}

@@ -183,7 +183,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 records = read_records(lambda at, n, data=data: bytes(data[at : at + n]), len(data))
                 yield pa.RecordBatch.from_pylist([parse_record(x) for x in records], schema=schema)
 
-    files = spark.read.format("binaryFile").load(folder).select("content")
+    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("content")
     return files.mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
