@@ -33,9 +33,9 @@ def unpacked(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents in no learned language: without a letter, or long ones that
     no sample explains better than letter by letter.  A missing lang is filled in."""
-    found = identify_languages(packed(docs).withColumn("whole", F.col("text")), learn_samples(docs))
-    known = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("phrase_length") >= 2.5) | (F.length("whole") < 200)))
-    return unpacked(known, docs, text=F.col("whole"), lang=F.coalesce("row.lang", "lang_pred"))
+    found = identify_languages(packed(docs), learn_samples(docs), keep_text=True)
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("phrase_length") >= 2.5) | (F.length("text") < 200)))
+    return unpacked(known, docs, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ _L, _N, _W = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
 #: The same for texts in Latin-1 only, which the standard library splits faster.
 SPLIT_LATIN = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_W}{_L}{_N}]+|[{_W}]+(?![^{_W}])|[{_W}]+")
 #: Different matches whose ids a task remembers; then it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 _CHARACTER = {b: 0x100 + b for b in range(256)}
 _CHARACTER_FF = chr(0x1FF)

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ class CrossParser:
         tables, self.roots, at = [], [], 0
         for name in self.languages:
             steps = _automaton(samples[name])
-            root = np.full(self.width, at + (2 << 29), np.int64)  # an unseen symbol ends a phrase and is one
+            root = np.full(self.width, at + (2 << 29), np.int32)  # an unseen symbol ends a phrase and is one
             for c, to in steps[0].items():
                 root[self.symbol[c]] = at + to * self.width + (1 << 29)
             table = np.tile(root, (len(steps), 1))
@@ -92,7 +93,7 @@ class CrossParser:
             at += table.size
         if at > _AT:
             raise ValueError("the language samples are too long; lower sample_bytes")
-        self.table = np.concatenate(tables).astype(np.int32) if tables else np.zeros(0, np.int32)
+        self.table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Phrases by language and text."""
@@ -117,7 +118,7 @@ class CrossParser:
         return total
 
 
-def learn_samples(docs: DataFrame, documents: int = 60, sample_bytes: int = 60_000) -> dict[str, bytes]:
+def learn_samples(docs: DataFrame, documents: int = 60, sample_bytes: int = 30_000) -> dict[str, bytes]:
     """Sample text of each language of the labelled ``docs`` (doc_id, text, lang).
 
     The sample is bounded: the ``documents`` documents of each language with the
@@ -137,11 +138,11 @@ def learn_samples(docs: DataFrame, documents: int = 60, sample_bytes: int = 60_0
     return samples
 
 
-def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
+def identify_languages(docs: DataFrame, samples: dict[str, bytes], keep_text: bool = False) -> DataFrame:
     """The language of every whole text of ``docs``.
 
-    Returns the columns of ``docs`` other than its text and any of the names
-    used here, then lang_pred, score (0 to 1, the winner's share of the
+    Returns the columns of ``docs`` other than any of the names used here (and
+    other than text, unless ``keep_text``), then lang_pred, score (0 to 1, the winner's share of the
     likelihood) and phrase_length (mean letters the winner explains at once).
     A null text, a text without a letter, and any text when there are no samples
     is ``und`` with score 0.  Equal counts go to the first language by name.
@@ -149,13 +150,14 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     spark = docs.sparkSession
     parser = spark.sparkContext.broadcast(CrossParser(samples))  # bounded by the samples
     rest = [c for c in docs.columns if c.lower() not in {"text", "lang_pred", "score", "phrase_length", "has_letter"}]
+    rest += ["text"] * keep_text
     schema = tx.result_schema(docs, rest, "lang_pred string, score double, phrase_length double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = parser.value
         names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in tx.slices(batches, size=2 * tx.SLICE_BYTES):
-            data, offsets = _symbols(*tx.to_bytes(batch.column("text")))
+        for batch in tx.slices(batches):
+            data, offsets = _symbols(*tx.to_bytes(pc.utf8_lower(batch.column("text"))))
             known = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool) & (len(model.languages) > 0)
             best, score, length = np.full(len(known), len(model.languages)), np.zeros(len(known)), np.zeros(len(known))
             if known.any():
@@ -170,10 +172,8 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                 [*rest, "lang_pred", "score", "phrase_length"],
             )
 
-    whole = docs.select(
-        *tx.quoted(rest), F.lower("text").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    )
-    return whole.mapInArrow(run, schema)
+    letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+    return docs.select(*tx.quoted([c for c in rest if c != "text"]), "text", letter).mapInArrow(run, schema)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
