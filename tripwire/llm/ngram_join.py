@@ -27,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwire.llm import text as tx
@@ -92,27 +92,35 @@ def _region_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _describe(size: int, percent: int):
-    schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("sum1", pa.int64()), ("sum2", pa.int64()), ("regions", pa.list_(pa.int64()))]
-    )
+def _sums(sets: list[np.ndarray]) -> np.ndarray:
+    """Two checksums for each set; equal sets have equal ones."""
+    return np.array([(np.sum(tx.mix(s)), np.sum(tx.mix(s ^ np.uint64(0x5DEECE66D)))) for s in sets], np.uint64).view(np.int64)
+
+
+def _describe(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.slices(batches):
+            sets = _gram_sets(batch, size)
+            sums = _sums(sets)
+            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0].copy()), pa.array(sums[:, 1].copy())]
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "sum1", "sum2"])
+
+    return run
+
+
+def _regions(size: int, percent: int):
+    """The region keys of each set; a task returns those of equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in tx.slices(batches):
             sets = _gram_sets(batch, size)
-            sums = np.array([(np.sum(tx.mix(s)), np.sum(tx.mix(s ^ np.uint64(0x5DEECE66D)))) for s in sets], np.uint64)
-            regions = [_region_keys(s, percent).view(np.int64) for s in sets]
-            ends = np.cumsum([0, *map(len, regions)])
-            yield pa.record_batch(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(sums[:, 0].view(np.int64)),
-                    pa.array(np.ascontiguousarray(sums[:, 1]).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(regions))),
-                ],
-                schema=schema,
-            )
+            found = {s: grams for s, grams in zip(_sums(sets)[:, 0].tolist(), sets) if len(grams) and s not in seen}
+            seen.update(found)
+            keys = [_region_keys(grams, percent).view(np.int64) for grams in found.values()]
+            if keys:
+                owner = np.repeat(np.array(list(found), np.int64), list(map(len, keys)))
+                yield pa.record_batch([pa.array(owner), pa.array(np.concatenate(keys))], ["sum1", "key"])
 
     return run
 
@@ -231,14 +239,15 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = materialize(
-        texts.mapInArrow(_describe(size, percent), "doc_id long, n_shingles long, sum1 long, sum2 long, regions array<long>")
+        texts.mapInArrow(_describe(size), "doc_id long, n_shingles long, sum1 long, sum2 long")
     )
     full = sets.where(F.expr("n_shingles > 0 AND doc_id IS NOT NULL"))
     first = full.groupBy("n_shingles", "sum1", "sum2").agg(F.min("doc_id").alias("first_id"))
 
-    keys = full.select("sum1", F.explode("regions").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("sum1").alias("low"), F.max("sum1").alias("high")).where("low < high")
-    near = keys.join(shared, "key").where("sum1 != low").select("sum1", "low").distinct()
+    # the keys are by far the largest table here: they are never stored, and move once
+    keys = texts.where("doc_id IS NOT NULL").mapInArrow(_regions(size, percent), "sum1 long, key long")
+    lowest = F.min("sum1").over(Window.partitionBy("key"))
+    near = keys.withColumn("low", lowest).where("sum1 != low").select("sum1", "low").distinct()
     regions = link_components(near).select(F.col("node").alias("sum1"), F.col("component").alias("region"))
 
     searched = materialize(first.join(regions, "sum1").select(F.col("first_id").alias("doc_id"), "region", "n_shingles"))
