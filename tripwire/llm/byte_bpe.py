@@ -16,7 +16,7 @@ import re
 import struct
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -117,12 +117,6 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
-def _shared(tokens: tuple[bytes, ...], model: bytes) -> ByteBpe:
-    """One encoder for all tasks of a worker process."""
-    return ByteBpe(tokens, model)
-
-
 def tokenize(docs: DataFrame, rank_file: str | None = None, keep_ids: bool = True) -> DataFrame:
     """Encode every whole text of ``docs`` and decode the ids again.
 
@@ -140,7 +134,7 @@ def tokenize(docs: DataFrame, rank_file: str | None = None, keep_ids: bool = Tru
     schema = tx.result_schema(docs, out, "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _shared(*shared.value)
+        bpe = ByteBpe(*shared.value)
         for batch in tx.slices(batches):
             ids = bpe.encode([x or "" for x in batch.column("text").to_pylist()])
             columns = [
