@@ -8,8 +8,9 @@ How links are found without comparing all documents:
 
 1. n-grams are hashed into ``m`` groups (ranges of the hash).  The threshold
    bounds how many n-grams a linked pair can differ in; ``m`` exceeds that
-   bound, so at least one group holds the same n-grams in both.  Documents that
-   share such a group fall into one region of the search space.
+   bound, so at least one group holds the same n-grams in both.  The documents
+   that share such a group, and no others, lie in one region of the search
+   space; regions with the same first document are one.
 2. Inside a region the documents' group counts are points of an R-tree, packed
    in the order of size and counts into leaves of bounded size.  Two sets share
    at most the sum of the smaller counts, coordinate by coordinate; that bound
@@ -246,9 +247,9 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
 
     # the keys are by far the largest table here: they are never stored, and move once
     keys = texts.where("doc_id IS NOT NULL").mapInArrow(_regions(size, percent), "sum1 long, key long")
-    lowest = F.min("sum1").over(Window.partitionBy("key"))
-    near = keys.withColumn("low", lowest).where("sum1 != low").select("sum1", "low").distinct()
-    regions = link_components(near).select(F.col("node").alias("sum1"), F.col("component").alias("region"))
+    holders = Window.partitionBy("key")
+    shared = keys.select("sum1", F.min("sum1").over(holders).alias("region"), F.max("sum1").over(holders).alias("last"))
+    regions = shared.where("region != last").select("sum1", "region").distinct()
 
     searched = materialize(first.join(regions, "sum1").select(F.col("first_id").alias("doc_id"), "region", "n_shingles"))
     points = texts.join(searched, "doc_id").repartitionByRange("region", "n_shingles", "doc_id").sortWithinPartitions("region", "n_shingles", "doc_id")
