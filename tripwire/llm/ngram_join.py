@@ -10,7 +10,9 @@ How links are found without comparing all documents:
    bounds how many n-grams a linked pair can differ in; ``m`` exceeds that
    bound, so at least one group holds the same n-grams in both.  The documents
    that share such a group, and no others, lie in one region of the search
-   space; regions with the same first document are one.
+   space; regions with the same first document are one.  A linked pair shares
+   more than one group, usually: ``need`` says how many at least, and documents
+   with fewer groups in common with others are out of the search.
 2. Inside a region the documents' group counts are points of an R-tree, packed
    in the order of size and counts into leaves of bounded size.  Two sets share
    at most the sum of the smaller counts, coordinate by coordinate; that bound
@@ -77,10 +79,11 @@ def _group_edges(groups: int) -> np.ndarray:
     return np.array([(k << 64) // groups for k in range(1, groups)], np.uint64)
 
 
-def _region_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One key for each hash group: equal for two sets if the group holds the same n-grams in both."""
+def _region_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """One key for each hash group: equal for two sets if the group holds the same n-grams in both.
+    With each key, how many keys of its size class a set must share to be linked."""
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tx.mix(grams), dtype=np.uint64)])
-    keys, n = [], len(grams)
+    keys, needs, n = [], [], len(grams)
     for label, (low, high, spare, groups) in enumerate(_size_classes(percent)):
         if 100 * n < percent * low:
             break
@@ -89,8 +92,13 @@ def _region_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         at = np.concatenate([[0], np.searchsorted(grams, _group_edges(groups)), [n]])
         held = np.diff(at)
         own = tx.mix((total[at[1:]] - total[at[:-1]]) + tx.mix(np.arange(groups, dtype=np.uint64) + np.uint64(label << 32)))
-        keys.append(own if np.count_nonzero(held == 0) > spare else own[held > 0])
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        empty, need = np.count_nonzero(held == 0), 1
+        if empty <= spare:
+            own = own[held > 0]
+            need = groups - empty - (100 - percent) * (n + min(high, 100 * n // percent)) // (100 + percent)
+        keys.append(own)
+        needs.append(np.full(len(own), need, np.int32))
+    return (np.concatenate(keys), np.concatenate(needs)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
 
 
 def _sums(sets: list[np.ndarray]) -> np.ndarray:
@@ -118,10 +126,11 @@ def _regions(size: int, percent: int):
             sets = _gram_sets(batch, size)
             found = {s: grams for s, grams in zip(_sums(sets)[:, 0].tolist(), sets) if len(grams) and s not in seen}
             seen.update(found)
-            keys = [_region_keys(grams, percent).view(np.int64) for grams in found.values()]
-            if keys:
+            if found:
+                keys, needs = zip(*(_region_keys(grams, percent) for grams in found.values()))
                 owner = np.repeat(np.array(list(found), np.int64), list(map(len, keys)))
-                yield pa.record_batch([pa.array(owner), pa.array(np.concatenate(keys))], ["sum1", "key"])
+                columns = [pa.array(owner), pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(needs))]
+                yield pa.record_batch(columns, ["sum1", "key", "need"])
 
     return run
 
@@ -246,10 +255,13 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     first = full.groupBy("n_shingles", "sum1", "sum2").agg(F.min("doc_id").alias("first_id"))
 
     # the keys are by far the largest table here: they are never stored, and move once
-    keys = texts.where("doc_id IS NOT NULL").mapInArrow(_regions(size, percent), "sum1 long, key long")
+    keys = texts.where("doc_id IS NOT NULL").mapInArrow(_regions(size, percent), "sum1 long, key long, need int")
     holders = Window.partitionBy("key")
-    shared = keys.select("sum1", F.min("sum1").over(holders).alias("region"), F.max("sum1").over(holders).alias("last"))
-    regions = shared.where("region != last").select("sum1", "region").distinct()
+    shared = keys.select("*", F.min("sum1").over(holders).alias("region"), F.max("sum1").over(holders).alias("last"))
+    shared = shared.where("region != last").drop("last").distinct()
+    # of the keys that a linked pair shares, the first in this order is never among the last need - 1 of either
+    place = F.row_number().over(Window.partitionBy("sum1", "need").orderBy(F.desc("region"), F.desc("key")))
+    regions = shared.withColumn("place", place).where("place >= need").select("sum1", "region").distinct()
 
     searched = materialize(first.join(regions, "sum1").select(F.col("first_id").alias("doc_id"), "region", "n_shingles"))
     points = texts.join(searched, "doc_id").repartitionByRange("region", "n_shingles", "doc_id").sortWithinPartitions("region", "n_shingles", "doc_id")
