@@ -108,6 +108,21 @@ def test_similar_groups_equal_all_pairs(spark, size, percent):
     assert got == {(k, len(s), find(k)) for k, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_keep_a_region_key_in_common(percent):
+    def kept(grams):
+        keys, needs = ngram_join._region_keys(np.sort(grams), percent)
+        return {k for need in set(needs.tolist()) for k in sorted(keys[needs == need].tolist(), reverse=True)[need - 1 :]}
+
+    rng = np.random.default_rng(3)
+    for n in [*range(4, 60), *rng.integers(60, 4000, 150)]:
+        union = rng.integers(0, 1 << 64, n, np.uint64)
+        differ = (100 - percent) * n // 100
+        only_a = rng.integers(0, differ + 1)
+        a, b = union[: n - (differ - only_a)], np.concatenate([union[: n - differ], union[n - (differ - only_a) :]])
+        assert differ == 0 or kept(a) & kept(b), n
+
+
 def test_more_leaves_than_one(spark):
     base = prose(random.Random(5), 150, [f"w{k}" for k in range(400)]).split()
     texts = [" ".join([*base[:k % 150], f"x{k}", *base[k % 150 :]]) for k in range(700)]
