@@ -24,6 +24,8 @@ from tripwire.llm import text as tx
 
 #: Bytes of benchmark text searched at once; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 8_000_000
+#: Bytes of training text in one index: every index is searched for every phrase.
+SHARD_BYTES = 2_000_000
 #: Every so many text positions keep their place in the suffix order.
 SAMPLE = 8
 
@@ -156,7 +158,7 @@ class Phrases:
 def _search(shared, kept: list[str], last: bool, keep_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = shared.value
-        for batch in tx.slices(batches, size=2 * tx.SLICE_BYTES):
+        for batch in tx.slices(batches, size=SHARD_BYTES):
             start, end, doc, words = _words(batch.column("text"))
             first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
             at, phrase = phrases.matches(doc, words)

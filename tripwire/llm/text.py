@@ -7,6 +7,7 @@ and hashing words costs a few numpy passes instead of a Python step per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
-#: Bytes of text handled at once.  A longer text is handled alone.
-SLICE_BYTES = 2_000_000
+#: Bytes of text handled at once.  A longer text is handled alone.  The arrays
+#: made for a slice take up to a hundred times its size.
+SLICE_BYTES = 500_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -24,7 +26,6 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _STEP = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
-_POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -69,13 +70,23 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return start, np.flatnonzero(last) + 1, np.searchsorted(offsets, start, "right") - 1
 
 
-def _powers(n: int) -> list[np.ndarray]:
-    if len(_POWERS[0]) < n:
-        for k, base in enumerate((_BASE, _INVERSE)):
-            grown = np.full(max(n, SLICE_BYTES + 1), base)
-            grown[0] = 1
-            _POWERS[k] = np.multiply.accumulate(grown)
-    return _POWERS
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse."""
+    if n > SLICE_BYTES + 1:  # not kept, as a worker outlives its task
+        return _accumulate(n)
+    return _slice_powers()
+
+
+def _accumulate(n: int) -> tuple[np.ndarray, np.ndarray]:
+    factors = np.array([[_BASE], [_INVERSE]]).repeat(n, 1)
+    factors[:, 0] = 1
+    up, down = np.multiply.accumulate(factors, axis=1)
+    return up, down
+
+
+@cache
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _accumulate(SLICE_BYTES + 1)
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
