@@ -43,6 +43,10 @@ DIMENSIONS = 64
 LEAF_DOCUMENTS = 256
 LEAF_GRAMS = 500_000
 
+#: Bits of a region key that are moved.  Different keys that become equal only add
+#: documents to bound: sets are linked by their n-grams, never by their keys.
+KEY_BITS = 48
+
 _WORD = np.ones(256, bool)
 _WORD[[9, 10, 11, 12, 13, 32]] = False
 _EDGES = (np.arange(1, DIMENSIONS, dtype=np.uint64) * np.uint64((1 << 64) // DIMENSIONS)).astype(np.uint64)
@@ -129,7 +133,7 @@ def _regions(size: int, percent: int):
             if found:
                 keys, needs = zip(*(_region_keys(grams, percent) for grams in found.values()))
                 owner = np.repeat(np.array(list(found), np.int64), list(map(len, keys)))
-                columns = [pa.array(owner), pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(needs))]
+                columns = [pa.array(owner), pa.array((np.concatenate(keys) >> np.uint64(64 - KEY_BITS)).view(np.int64)), pa.array(np.concatenate(needs))]
                 yield pa.record_batch(columns, ["sum1", "key", "need"])
 
     return run
