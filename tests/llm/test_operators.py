@@ -80,6 +80,14 @@ def test_recurring_lines_go_but_for_the_first(spark):
     assert [got[k].text for k in range(12, 28)] == [texts[12], *[""] * 15]  # the name is a variable field
 
 
+def test_long_lines_recur_from_the_second_document_on(spark):
+    rng = random.Random(14)
+    passage, short = prose(rng, 55), prose(rng, 5)
+    texts = [f"{prose(rng, 9)}\n{passage}\n{short}" for _ in range(3)]
+    got = [r.text for r in line_dedup.drop_recurring_lines(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], *[x.replace(f"{passage}\n", "") for x in texts[1:]]]
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (1, 50)])
 def test_similar_groups_equal_all_pairs(spark, size, percent):
     rng, texts = random.Random(size), []

@@ -4,6 +4,7 @@ Lines are parsed like log messages.  A tree of fixed depth sorts them by their
 number of tokens and their leading tokens; in a leaf, tokens that recur at their
 place are the constant part of a template and all others variable fields.  Lines
 of a template that many documents hold are dropped, but for the first document's.
+A long line is no coincidence: two documents that hold it are enough.
 
 The tree is never held in memory: leaves and templates are keys of counts, which
 Spark sums up before it moves them, so one line in a third of all documents costs
@@ -25,21 +26,27 @@ from tripwire.session import materialize
 #: Leading tokens that lead to a leaf.
 DEPTH = 3
 
+#: Characters in constant tokens that make a line long: about 17 English words.
+LONG = 80
+
 _TOKEN = np.ones(256, bool)
 _TOKEN[[9, 10, 11, 12, 13, 32]] = False
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
+_STARTS = (np.arange(256) & 0xC0) != 0x80  # of characters in UTF-8
 _FIELD = np.uint64(0x2A)  # stands for a token with a digit, which is variable in any line
 
 
 def _parse(batch: pa.RecordBatch):
-    """Of each line of a batch that has a token: text number, start and end, leaf, hash, and its tokens."""
+    """Of each line of a batch that has a token: text number, start and end, leaf, hash, and its tokens.
+    The hash of a long line is odd, that of any other even."""
     data, offsets = tx.to_bytes(batch.column("text"))
     start, end, doc = tx.runs(data != 10, offsets)
     first, last, _ = tx.runs(_TOKEN[data], offsets)
     tokens = tx.hash_spans(data, first, last)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    tokens[digits[last] > digits[first]] = _FIELD
+    field = digits[last] > digits[first]
+    tokens[field] = _FIELD
     cuts = np.searchsorted(first, np.append(start, len(data)))
     count = np.diff(cuts)
     some = count > 0
@@ -50,6 +57,10 @@ def _parse(batch: pa.RecordBatch):
     for k in range(DEPTH):
         leaf = tx.mix(leaf + np.where(count > k, tokens[np.minimum(low + k, max(len(tokens) - 1, 0))], np.uint64(0)))
     line = tx.mix(np.add.reduceat(placed, low) + count.astype(np.uint64)) if len(low) else leaf
+    characters = np.concatenate([[0], np.cumsum(_STARTS[data])])
+    constant = np.where(field, 0, characters[last] - characters[first])
+    long = np.add.reduceat(constant, low) >= LONG if len(low) else np.zeros(0, bool)
+    line = (line & ~np.uint64(1)) | long.astype(np.uint64)
     return data, offsets, doc, start, end, leaf, line, low, count, placed
 
 
@@ -93,15 +104,17 @@ def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int, min_c
     )
     templates = generalised.groupBy("leaf", "template").agg(F.min("first_id").alias("first"), F.sum("n").alias("documents"))
     varied = generalised.join(templates.where(F.col("documents") >= min_documents), ["leaf", "template"]).select("line", F.col("first").alias("first_id"))
-    return counted.where(F.col("n") >= min_documents).select("line", "first_id").unionByName(varied)
+    same = counted.where((F.col("n") >= min_documents) | ((F.col("n") > 1) & (F.col("line") % 2 != 0)))
+    return same.select("line", "first_id").unionByName(varied).groupBy("line").agg(F.min("first_id").alias("first_id"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_constants: int = 6, min_share: float = 0.7) -> DataFrame:
-    """Drop lines whose template occurs in ``min_documents`` documents or more.
+    """Drop lines whose template occurs in ``min_documents`` documents or more, and
+    long lines that are the same in two or more.
 
     ``docs`` has unique ``doc_id`` and ``text``.  Tokens with a digit are variable
     fields.  A line without further variable fields recurs if it is the same in so
-    many documents; other templates also need ``min_constants`` constant tokens
+    many documents, or in two if its constant tokens have ``LONG`` characters; other templates also need ``min_constants`` constant tokens
     and ``min_share`` of all tokens constant, so that prose that begins alike
     stays.  The document with the smallest doc_id keeps its lines of a template.
     Blank lines are never dropped.
