@@ -88,6 +88,15 @@ def test_long_lines_recur_from_the_second_document_on(spark):
     assert got == [texts[0], *[x.replace(f"{passage}\n", "") for x in texts[1:]]]
 
 
+def test_different_lines_of_numbers_or_without_spaces_stay(spark):
+    rng = random.Random(15)
+    places = "北京 上海 天津 重庆 广州 深圳 成都 武汉 西安 南京 杭州 苏州".split()
+    numbers = [f"{k + 1900}\n| {rng.random()} | {rng.random()} |\n0 0 0 0 0 0 0 {k}" for k in range(12)]
+    texts = [f"{x}\n{y}在2019年{y}\n第{k}页\n7 7" for k, (x, y) in enumerate(zip(numbers, places))]
+    got = [r.text for r in line_dedup.drop_recurring_lines(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], *[x.rsplit("\n", 2)[0] + "\n" for x in texts[1:]]]  # only page and equal numbers recur
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (1, 50)])
 def test_similar_groups_equal_all_pairs(spark, size, percent):
     rng, texts = random.Random(size), []

@@ -33,35 +33,64 @@ _TOKEN = np.ones(256, bool)
 _TOKEN[[9, 10, 11, 12, 13, 32]] = False
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
+_LETTER = np.zeros(256, bool)  # ASCII letters, and first bytes of characters that are letters mostly
+_LETTER[[*range(65, 91), *range(97, 123), *range(0xC3, 0xE2), *range(0xE3, 0xEE)]] = True
 _STARTS = (np.arange(256) & 0xC0) != 0x80  # of characters in UTF-8
-_FIELD = np.uint64(0x2A)  # stands for a token with a digit, which is variable in any line
+_FIELD = np.uint64(0x2A)  # stands for a token with a digit, which is variable in a line with enough words
+
+
+def _count(marked: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """How many bytes of each span are marked."""
+    total = np.concatenate([[0], np.cumsum(marked)])
+    return total[last] - total[first]
+
+
+def _tokenize(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each token: a run of bytes other than white space, or one
+    character of a script that is written without spaces (Chinese, Japanese, Thai,
+    Lao, Tibetan, Burmese, Khmer), where a run would be a whole sentence."""
+    first, last, _ = tx.runs(_TOKEN[data], offsets)
+    at = np.flatnonzero(data >= 0xE0)
+    lead, second = data[at], data[np.minimum(at + 1, max(len(data) - 1, 0))]
+    alone = (lead >= 0xE3) & (lead <= 0xE9)
+    alone |= (lead == 0xE0) & (second >= 0xB8)
+    alone |= (lead == 0xE1) & np.isin(second, [0x80, 0x81, 0x9E, 0x9F])
+    alone |= (lead == 0xF0) & (second >= 0xA0)
+    if not alone.any():
+        return first, last
+    cuts = np.union1d(at[alone], at[alone] + np.where(lead[alone] == 0xF0, 4, 3))
+    cuts = np.setdiff1d(cuts, np.union1d(first, last), assume_unique=True)
+    return np.union1d(first, cuts), np.union1d(last, cuts)
 
 
 def _parse(batch: pa.RecordBatch):
-    """Of each line of a batch that has a token: text number, start and end, leaf, hash, and its tokens.
-    The hash of a long line is odd, that of any other even."""
+    """Of each line of a batch that has a token: text number, start and end, leaf, hash, and its tokens;
+    of each token, whether it stands for a field.  A line with fewer words than tokens with a digit,
+    such as a row of numbers, has no fields: it is compared as it is, and has a leaf of its own.  The hash of a long line is odd, that of any other even."""
     data, offsets = tx.to_bytes(batch.column("text"))
     start, end, doc = tx.runs(data != 10, offsets)
-    first, last, _ = tx.runs(_TOKEN[data], offsets)
+    first, last = _tokenize(data, offsets)
     tokens = tx.hash_spans(data, first, last)
-    digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    field = digits[last] > digits[first]
-    tokens[field] = _FIELD
     cuts = np.searchsorted(first, np.append(start, len(data)))
     count = np.diff(cuts)
     some = count > 0
     start, end, doc, low, count = start[some], end[some], doc[some], cuts[:-1][some], count[some]
+    of = np.repeat(np.arange(len(low)), count)
+    field = _count(_DIGIT[data], first, last) > 0
+    word = ~field & (_count(_LETTER[data], first, last) > 0)
+    exact = np.bincount(of, word, len(low)) < np.bincount(of, field, len(low))
+    field &= ~exact[of]
+    tokens[field] = _FIELD
     place = np.arange(len(tokens)) - np.repeat(low, count)
     placed = tx.mix(tokens + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     leaf = count.astype(np.uint64)
     for k in range(DEPTH):
         leaf = tx.mix(leaf + np.where(count > k, tokens[np.minimum(low + k, max(len(tokens) - 1, 0))], np.uint64(0)))
     line = tx.mix(np.add.reduceat(placed, low) + count.astype(np.uint64)) if len(low) else leaf
-    characters = np.concatenate([[0], np.cumsum(_STARTS[data])])
-    constant = np.where(field, 0, characters[last] - characters[first])
+    constant = np.where(field, 0, _count(_STARTS[data], first, last))
     long = np.add.reduceat(constant, low) >= LONG if len(low) else np.zeros(0, bool)
     line = (line & ~np.uint64(1)) | long.astype(np.uint64)
-    return data, offsets, doc, start, end, leaf, line, low, count, placed
+    return data, offsets, doc, start, end, np.where(exact, line, leaf), line, low, count, placed, field
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,13 +104,15 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The placed tokens of the wanted lines of each text."""
+    """The number of tokens of the wanted lines of each text, and those that are no fields, placed."""
     for batch in tx.slices(batches):
-        _, _, doc, _, _, _, line, low, count, placed = _parse(batch)
+        _, _, doc, _, _, _, line, low, count, placed, field = _parse(batch)
         wanted = [set(x) for x in batch.column("lines").to_pylist()]
         found = [k for k, (d, h) in enumerate(zip(doc.tolist(), line.view(np.int64).tolist())) if h in wanted[d]]
-        tokens = [placed[low[k] : low[k] + count[k]].view(np.int64).tolist() for k in found]
-        yield pa.record_batch([pa.array(line[found].view(np.int64)), pa.array(tokens, pa.list_(pa.int64()))], ["line", "tokens"])
+        own = [slice(low[k], low[k] + count[k]) for k in found]
+        tokens = [placed[x][~field[x]].view(np.int64).tolist() for x in own]
+        columns = [pa.array(line[found].view(np.int64)), pa.array(count[found], pa.int64()), pa.array(tokens, pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, ["line", "length", "tokens"])
 
 
 def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int, min_constants: int, min_share: float) -> DataFrame:
@@ -92,15 +123,15 @@ def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int, min_c
     rare = materialize(counted.where(F.col("n") < min_documents).join(busy, "leaf", "left_semi"))
 
     wanted = rare.groupBy("first_id").agg(F.collect_set("line").alias("lines")).withColumnRenamed("first_id", "doc_id")
-    tokens = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(_tokens, "line long, tokens array<long>").distinct()
+    tokens = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(_tokens, "line long, length long, tokens array<long>").distinct()
     placed = materialize(rare.join(tokens, "line").where(F.size("tokens") >= min_constants))
-    each = placed.select("leaf", "line", "n", "first_id", F.size("tokens").alias("length"), F.explode("tokens").alias("token"))
+    each = placed.select("leaf", "line", "n", "first_id", "length", F.size("tokens").alias("plain"), F.explode("tokens").alias("token"))
     constant = each.groupBy("leaf", "token").agg(F.sum("n").alias("seen")).where(F.col("seen") >= min_documents).drop("seen")
     generalised = (
         each.join(constant, ["leaf", "token"])
-        .groupBy("leaf", "line", "n", "first_id", "length")
+        .groupBy("leaf", "line", "n", "first_id", "length", "plain")
         .agg(F.count("*").alias("constants"), F.expr("bit_xor(xxhash64(token))").alias("template"))
-        .where((F.col("constants") >= min_constants) & (F.col("constants") >= min_share * F.col("length")))
+        .where((F.col("constants") >= min_constants) & (F.expr("length - plain + constants") >= min_share * F.col("length")))
     )
     templates = generalised.groupBy("leaf", "template").agg(F.min("first_id").alias("first"), F.sum("n").alias("documents"))
     varied = generalised.join(templates.where(F.col("documents") >= min_documents), ["leaf", "template"]).select("line", F.col("first").alias("first_id"))
@@ -113,9 +144,10 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_constants
     long lines that are the same in two or more.
 
     ``docs`` has unique ``doc_id`` and ``text``.  Tokens with a digit are variable
-    fields.  A line without further variable fields recurs if it is the same in so
+    fields, but in lines that have more of them than words: those recur only if
+    they are the same to the letter.  A line without further variable fields recurs if it is the same in so
     many documents, or in two if its constant tokens have ``LONG`` characters; other templates also need ``min_constants`` constant tokens
-    and ``min_share`` of all tokens constant, so that prose that begins alike
+    and ``min_share`` of all tokens constant or with a digit, so that prose that begins alike
     stays.  The document with the smallest doc_id keeps its lines of a template.
     Blank lines are never dropped.
 
