@@ -97,6 +97,14 @@ def test_different_lines_of_numbers_or_without_spaces_stay(spark):
     assert got == [texts[0], *[x.rsplit("\n", 2)[0] + "\n" for x in texts[1:]]]  # only page and equal numbers recur
 
 
+def test_frequent_and_rare_wordings_are_one_template(spark):
+    banner = "Hello dear reader {} we hope you enjoy this {} issue"
+    often = [banner.format(name, day) for name in WORDS[:2] for day in ("Monday", "Friday") for _ in range(12)]
+    rare = [banner.format(name, "Sunday") for name in WORDS[2:7]]
+    got = [r.text for r in line_dedup.drop_recurring_lines(docs(spark, often + rare)).orderBy("doc_id").collect()]
+    assert got == [often[0], *[""] * 52]
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (1, 50)])
 def test_similar_groups_equal_all_pairs(spark, size, percent):
     rng, texts = random.Random(size), []

@@ -1,8 +1,9 @@
 """Removes lines that recur across documents, such as banners and licence notes.
 
 Lines are parsed like log messages.  A tree of fixed depth sorts them by their
-number of tokens and their leading tokens; in a leaf, tokens that recur at their
-place are the constant part of a template and all others variable fields.  Lines
+number of tokens and their leading tokens.  In a leaf, the tokens of a line that
+most other wordings have at the same place are the constant part of its template
+and all others variable fields, however many documents hold one wording.  Lines
 of a template that many documents hold are dropped, but for the first document's.
 A long line is no coincidence: two documents that hold it are enough.
 
@@ -120,18 +121,24 @@ def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int, min_c
     counted = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     counted = materialize(counted)
     busy = counted.groupBy("leaf").agg(F.sum("n").alias("in_leaf")).where(F.col("in_leaf") >= min_documents)
-    rare = materialize(counted.where(F.col("n") < min_documents).join(busy, "leaf", "left_semi"))
+    worded = materialize(counted.join(busy, "leaf", "left_semi"))
 
-    wanted = rare.groupBy("first_id").agg(F.collect_set("line").alias("lines")).withColumnRenamed("first_id", "doc_id")
+    wanted = worded.groupBy("first_id").agg(F.collect_set("line").alias("lines")).withColumnRenamed("first_id", "doc_id")
     tokens = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(_tokens, "line long, length long, tokens array<long>").distinct()
-    placed = materialize(rare.join(tokens, "line").where(F.size("tokens") >= min_constants))
-    each = placed.select("leaf", "line", "n", "first_id", "length", F.size("tokens").alias("plain"), F.explode("tokens").alias("token"))
-    constant = each.groupBy("leaf", "token").agg(F.sum("n").alias("seen")).where(F.col("seen") >= min_documents).drop("seen")
+    # so many constant tokens a template needs, as those with a digit may vary
+    need = F.greatest(F.lit(min_constants), F.ceil(min_share * F.col("length")) - F.col("length") + F.size("tokens"))
+    placed = materialize(worded.join(tokens, "line").withColumn("need", need.cast("int")).where("size(tokens) >= need"))
+    each = placed.select("leaf", "line", "n", "first_id", "need", F.explode("tokens").alias("token"))
+    shared = each.groupBy("leaf", "token").agg(F.count("*").alias("wordings"), F.sum("n").alias("seen"))
+    shared = shared.where((F.col("wordings") > 1) & (F.col("seen") >= min_documents)).drop("seen")
+    # the tokens of a template are in all its wordings, so they come before its fields in each
     generalised = (
-        each.join(constant, ["leaf", "token"])
-        .groupBy("leaf", "line", "n", "first_id", "length", "plain")
-        .agg(F.count("*").alias("constants"), F.expr("bit_xor(xxhash64(token))").alias("template"))
-        .where((F.col("constants") >= min_constants) & (F.expr("length - plain + constants") >= min_share * F.col("length")))
+        each.join(shared, ["leaf", "token"])
+        .groupBy("leaf", "line", "n", "first_id", "need")
+        .agg(F.sort_array(F.collect_list(F.struct("wordings", "token")), asc=False).alias("common"))
+        .where("size(common) >= need")
+        .withColumn("constant", F.expr("filter(common, x -> x.wordings >= common[need - 1].wordings)"))
+        .withColumn("template", F.expr("aggregate(constant, 0L, (s, x) -> s ^ xxhash64(x.token))"))
     )
     templates = generalised.groupBy("leaf", "template").agg(F.min("first_id").alias("first"), F.sum("n").alias("documents"))
     varied = generalised.join(templates.where(F.col("documents") >= min_documents), ["leaf", "template"]).select("line", F.col("first").alias("first_id"))
