@@ -59,3 +59,12 @@ def materialize(df):
     the upstream shuffles to rerun."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, label: str):
+    """Write ``df`` to a fresh folder in the shared work folder and read it again.
+    Like ``materialize``, but Spark then knows the size, and broadcasts the table in
+    a join only if it is small enough."""
+    folder = new_work_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
