@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwire.llm import text as tx
-from tripwire.session import materialize, new_work_dir
+from tripwire.session import materialize, new_work_dir, stored
 
 #: Documents in a block, at most.
 BLOCK_DOCS = 1024
@@ -273,7 +273,7 @@ def _search_block(texts: DataFrame, index: DataFrame, queries: Queries, corpus,
     queries.weights = np.array([math.floor(1000 * math.log((2 * queries.documents + 2) / (2 * n + 1))) for n in holders.tolist()], np.int64)
 
     def scores(pairs: DataFrame, shared) -> DataFrame:
-        wanted = materialize(pairs.groupBy("doc_id").agg(F.collect_set("query").alias("queries")))
+        wanted = stored(pairs.groupBy("doc_id").agg(F.collect_set("query").alias("queries")), "rescored")
         return texts.join(wanted, "doc_id").mapInArrow(_rescore(shared), "query long, doc_id long, score long")
 
     shared = spark.sparkContext.broadcast(queries)

@@ -22,14 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.llm import text as tx
-from tripwire.session import materialize
+from tripwire.session import materialize, stored
 
 #: Leading tokens that lead to a leaf.
 DEPTH = 3
 
-#: Characters in constant tokens that make a line long: about 17 English words.
-LONG = 80
-
 _TOKEN = np.ones(256, bool)
 _TOKEN[[9, 10, 11, 12, 13, 32]] = False
 _DIGIT = np.zeros(256, bool)
@@ -64,7 +61,7 @@ def _tokenize(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.union1d(first, cuts), np.union1d(last, cuts)
 
 
-def _parse(batch: pa.RecordBatch):
+def _parse(batch: pa.RecordBatch, long_line: int):
     """Of each line of a batch that has a token: text number, start and end, leaf, hash, and its tokens;
     of each token, whether it stands for a field.  A line with fewer words than tokens with a digit,
     such as a row of numbers, has no fields: it is compared as it is, and has a leaf of its own.  The hash of a long line is odd, that of any other even."""
@@ -89,34 +86,42 @@ def _parse(batch: pa.RecordBatch):
         leaf = tx.mix(leaf + np.where(count > k, tokens[np.minimum(low + k, max(len(tokens) - 1, 0))], np.uint64(0)))
     line = tx.mix(np.add.reduceat(placed, low) + count.astype(np.uint64)) if len(low) else leaf
     constant = np.where(field, 0, _count(_STARTS[data], first, last))
-    long = np.add.reduceat(constant, low) >= LONG if len(low) else np.zeros(0, bool)
+    long = np.add.reduceat(constant, low) >= long_line if len(low) else np.zeros(0, bool)
     line = (line & ~np.uint64(1)) | long.astype(np.uint64)
     return data, offsets, doc, start, end, np.where(exact, line, leaf), line, low, count, placed, field
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in tx.slices(batches):
-        _, _, doc, _, _, leaf, line, *_ = _parse(batch)
-        own = np.unique(np.rec.fromarrays([doc, line, leaf])) if len(doc) else np.rec.fromarrays([doc, line, leaf])
-        ids = batch.column("doc_id").to_numpy()
-        yield pa.record_batch(
-            [pa.array(ids[own.f0], pa.int64()), pa.array(own.f2.view(np.int64)), pa.array(own.f1.view(np.int64))], ["doc_id", "leaf", "line"]
-        )
+def _lines(long_line: int):
+    """Each different line of each text once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.slices(batches):
+            _, _, doc, _, _, leaf, line, *_ = _parse(batch, long_line)
+            order = np.lexsort((line, doc))
+            own = order[(np.diff(doc[order], prepend=-1) != 0) | (np.diff(line[order], prepend=0) != 0)]
+            ids = batch.column("doc_id").to_numpy()[doc[own]]
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(leaf[own].view(np.int64)), pa.array(line[own].view(np.int64))], ["doc_id", "leaf", "line"])
+
+    return run
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokens(long_line: int):
     """The number of tokens of the wanted lines of each text, and those that are no fields, placed."""
-    for batch in tx.slices(batches):
-        _, _, doc, _, _, _, line, low, count, placed, field = _parse(batch)
-        wanted = [set(x) for x in batch.column("lines").to_pylist()]
-        found = [k for k, (d, h) in enumerate(zip(doc.tolist(), line.view(np.int64).tolist())) if h in wanted[d]]
-        own = [slice(low[k], low[k] + count[k]) for k in found]
-        tokens = [placed[x][~field[x]].view(np.int64).tolist() for x in own]
-        columns = [pa.array(line[found].view(np.int64)), pa.array(count[found], pa.int64()), pa.array(tokens, pa.list_(pa.int64()))]
-        yield pa.record_batch(columns, ["line", "length", "tokens"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.slices(batches):
+            _, _, doc, _, _, _, line, low, count, placed, field = _parse(batch, long_line)
+            wanted = [set(x) for x in batch.column("lines").to_pylist()]
+            found = [k for k, (d, h) in enumerate(zip(doc.tolist(), line.view(np.int64).tolist())) if h in wanted[d]]
+            own = [slice(low[k], low[k] + count[k]) for k in found]
+            tokens = [placed[x][~field[x]].view(np.int64).tolist() for x in own]
+            columns = [pa.array(line[found].view(np.int64)), pa.array(count[found], pa.int64()), pa.array(tokens, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, ["line", "length", "tokens"])
+
+    return run
 
-def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int, min_constants: int, min_share: float) -> DataFrame:
+
+def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int, min_constants: int, min_share: float, long_line: int) -> DataFrame:
     """(line, first_id): every line of a recurring template, and the first document that has one."""
     counted = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     counted = materialize(counted)
@@ -124,7 +129,7 @@ def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int, min_c
     worded = materialize(counted.join(busy, "leaf", "left_semi"))
 
     wanted = worded.groupBy("first_id").agg(F.collect_set("line").alias("lines")).withColumnRenamed("first_id", "doc_id")
-    tokens = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(_tokens, "line long, length long, tokens array<long>").distinct()
+    tokens = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(_tokens(long_line), "line long, length long, tokens array<long>").distinct()
     # so many constant tokens a template needs, as those with a digit may vary
     need = F.greatest(F.lit(min_constants), F.ceil(min_share * F.col("length")) - F.col("length") + F.size("tokens"))
     placed = materialize(worded.join(tokens, "line").withColumn("need", need.cast("int")).where("size(tokens) >= need"))
@@ -140,20 +145,29 @@ def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int, min_c
         .withColumn("constant", F.expr("filter(common, x -> x.wordings >= common[need - 1].wordings)"))
         .withColumn("template", F.expr("aggregate(constant, 0L, (s, x) -> s ^ xxhash64(x.token))"))
     )
-    templates = generalised.groupBy("leaf", "template").agg(F.min("first_id").alias("first"), F.sum("n").alias("documents"))
-    varied = generalised.join(templates.where(F.col("documents") >= min_documents), ["leaf", "template"]).select("line", F.col("first").alias("first_id"))
+    generalised = materialize(generalised.select("leaf", "template", "line", "n", "first_id"))
+    # a document can have several wordings, so their sum only bounds the number of documents
+    templates = generalised.groupBy("leaf", "template").agg(F.min("first_id").alias("first"), F.sum("n").alias("most"), F.max("n").alias("least"))
+    templates = templates.where(F.col("most") >= min_documents)
+    open_ones = generalised.join(templates.where(F.col("least") < min_documents), ["leaf", "template"]).select("leaf", "template", "line")
+    holders = lines.select("line", "doc_id").join(stored(open_ones, "wordings"), "line").select("leaf", "template", "doc_id").distinct()
+    held = holders.groupBy("leaf", "template").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
+    recurring = templates.where(F.col("least") >= min_documents).select("leaf", "template", "first").unionByName(
+        templates.join(held, ["leaf", "template"]).select("leaf", "template", "first")
+    )
+    varied = generalised.join(recurring, ["leaf", "template"]).select("line", F.col("first").alias("first_id"))
     same = counted.where((F.col("n") >= min_documents) | ((F.col("n") > 1) & (F.col("line") % 2 != 0)))
     return same.select("line", "first_id").unionByName(varied).groupBy("line").agg(F.min("first_id").alias("first_id"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_constants: int = 6, min_share: float = 0.7) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_constants: int = 6, min_share: float = 0.7, long_line: int = 80) -> DataFrame:
     """Drop lines whose template occurs in ``min_documents`` documents or more, and
     long lines that are the same in two or more.
 
     ``docs`` has unique ``doc_id`` and ``text``.  Tokens with a digit are variable
     fields, but in lines that have more of them than words: those recur only if
     they are the same to the letter.  A line without further variable fields recurs if it is the same in so
-    many documents, or in two if its constant tokens have ``LONG`` characters; other templates also need ``min_constants`` constant tokens
+    many documents, or in two if its constant tokens have ``long_line`` characters (80 are about 17 English words); other templates also need ``min_constants`` constant tokens
     and ``min_share`` of all tokens constant or with a digit, so that prose that begins alike
     stays.  The document with the smallest doc_id keeps its lines of a template.
     Blank lines are never dropped.
@@ -164,21 +178,22 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_constants
     """
     kept = [c for c in docs.columns if c.lower() not in {"n_lines", "n_dropped"}]
     known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = materialize(known.mapInArrow(_lines, "doc_id long, leaf long, line long"))
-    recurring = recurring_lines(known, lines, min_documents, min_constants, min_share)
-    drops = lines.join(recurring, "line").where("doc_id != first_id").groupBy("doc_id").agg(F.collect_set("line").alias("_drop"))
+    lines = materialize(known.mapInArrow(_lines(long_line), "doc_id long, leaf long, line long"))
+    recurring = recurring_lines(known, lines, min_documents, min_constants, min_share, long_line)
+    drop = tx.unused(docs, "drop")
+    drops = lines.join(recurring, "line").where("doc_id != first_id").groupBy("doc_id").agg(F.collect_set("line").alias(drop))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches):
-            data, offsets, doc, start, end, _, line, *_ = _parse(batch)
+            data, offsets, doc, start, end, _, line, *_ = _parse(batch, long_line)
             total = np.bincount(doc, minlength=batch.num_rows)
             gone, texts = np.zeros(batch.num_rows, np.int64), batch.column("text")
-            drop = batch.column("_drop").to_pylist()
-            if any(drop):
+            drops = batch.column(drop).to_pylist()
+            if any(drops):
                 texts, cuts = texts.to_pylist(), np.searchsorted(doc, np.arange(batch.num_rows + 1))
-                for k in (k for k, x in enumerate(drop) if x):
+                for k in (k for k, x in enumerate(drops) if x):
                     own = slice(cuts[k], cuts[k + 1])
-                    out = np.isin(line[own].view(np.int64), drop[k])
+                    out = np.isin(line[own].view(np.int64), drops[k])
                     raw, at, parts = data[offsets[k] : offsets[k + 1]].tobytes(), 0, []
                     for a, b in zip(start[own][out] - offsets[k], end[own][out] - offsets[k]):
                         parts.append(raw[at:a])

@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.llm import text as tx
-from tripwire.session import materialize
+from tripwire.session import materialize, stored
 
 #: Pages with the same token before it can be part of a template.
 MIN_PAGES = 5
 #: Pages of one host that meet its template in one task.
-HOST_PAGES = 20_000
+HOST_PAGES = 5_000
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^<>"']|"[^"]*"|'[^']*')*+)> | <[a-zA-Z/!?][^<>]*>""",
@@ -232,7 +232,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     # a large host is spread over parts, each of which gets a copy of its template
     parts = pages.count() // HOST_PAGES + 1
     packed = packed.withColumn("part", F.pmod("page", F.lit(parts)))
-    copies = packed.select("host", "part").distinct().join(templates, "host")
+    copies = stored(packed.select("host", "part").distinct().join(templates, "host"), "templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, "html"):

@@ -119,3 +119,11 @@ def result_schema(docs: DataFrame, kept: list[str], made: str) -> StructType:
     """The types of the ``kept`` columns of ``docs``, then those of the DDL text ``made``."""
     own = {f.name: f for f in docs.schema.fields}
     return StructType([*(own[c] for c in kept), *DataType.fromDDL(made).fields])
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has a column called so."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
