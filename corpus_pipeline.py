@@ -31,10 +31,10 @@ def unpacked(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in no learned language: without a letter, or long ones that
-    no sample explains better than letter by letter.  A missing lang is filled in."""
+    """Drop documents in no learned language: without a letter, or such that the best
+    sample explains less than two letters at once.  A missing lang is filled in."""
     found = identify_languages(packed(docs), learn_samples(docs), keep_text=True)
-    known = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("phrase_length") >= 2.5) | (F.length("text") < 200)))
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_length") >= F.least(F.lit(2), F.length("text"))))
     return unpacked(known, docs, lang=F.coalesce("row.lang", "lang_pred"))
 
 
