@@ -52,3 +52,24 @@ SELECT p.pm_id, n.login_id, n.user_id, n.device_id,
 FROM n JOIN payment_methods p ON p.user_id = n.user_id
   AND p.registered_at BETWEEN n.login_datetime AND n.login_datetime + INTERVAL 1 HOUR
 """
+
+STREAMING_DEPOSIT_HOLDS_SQL = _D + """,
+l AS (SELECT DISTINCT login_id, user_id, login_datetime, iso2, device_type FROM logins),
+s AS (
+  SELECT *, lag(login_datetime) OVER w AS before, lag(iso2) OVER w AS iso2_before, lag(device_type) OVER w AS device_before
+  FROM l WINDOW w AS (PARTITION BY user_id ORDER BY login_datetime, login_id)),
+h AS (
+  SELECT d.*, 'fingerprint_change' AS reason, s.login_id, s.login_datetime
+  FROM d JOIN s USING (user_id)
+  WHERE s.iso2 <> iso2_before AND device_type <> device_before AND date_diff('hour', before, login_datetime) < 24
+    AND dep_datetime BETWEEN login_datetime AND login_datetime + INTERVAL 30 MINUTE
+  UNION ALL
+  SELECT d.*, 'new_card_after_dormancy', s.login_id, s.login_datetime
+  FROM d JOIN s USING (user_id)
+  WHERE date_diff('month', before, login_datetime) >= 12 AND payment_method IN ('debit card', 'credit card')
+    AND dep_datetime BETWEEN login_datetime AND login_datetime + INTERVAL 24 HOUR
+    AND EXISTS (FROM payment_methods p WHERE p.user_id = d.user_id AND p.card_number_masked = d.card_number_masked
+                AND p.registered_at BETWEEN s.login_datetime AND d.dep_datetime))
+SELECT deposit_id, reason, user_id, dep_datetime, amount_gbp, arg_max(login_id, (login_datetime, login_id)) AS login_id
+FROM h GROUP BY ALL
+"""
