@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLE_NAMES = ("users", "logins", "payment_methods", "deposits", "case_reviews", "country_geo")
+TABLE_NAMES = ("users", "logins", "payment_methods", "deposits", "case_reviews", "login_failures", "country_geo")
 
 
 def duck_views(base_dir: str, names=TABLE_NAMES):

@@ -28,10 +28,13 @@ from tripwire.plans import (
     incremental,
     ingest,
     links,
+    login_failures,
     login_profiles,
     reactivation,
     replay,
     sketches,
+    takeover_losses,
+    takeover_model,
     upserts,
 )
 from tripwire.sources.sinks import write_run
@@ -39,7 +42,8 @@ from tripwire.streaming import jobs as streaming
 
 MODULES = (
     reactivation, fingerprint, audit, ingest, upserts, incremental, replay, case_outcomes, calibration,
-    login_profiles, deposit_signals, draining, links, sketches, streaming,
+    login_profiles, deposit_signals, draining, links, sketches,
+    login_failures, takeover_losses, takeover_model, streaming,
 )
 
 

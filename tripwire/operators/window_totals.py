@@ -16,11 +16,12 @@ is spread over its buckets.  Sums are exact (integers and decimals).
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.operators.sequence import BUCKET_MICROS, time_bucket
+from tripwire.operators.sequence import BUCKET_MICROS, time_bucket, with_previous
 
 BEFORE_ROWS, ROW, AFTER_ROWS = 0, 1, 2
 
@@ -83,34 +84,73 @@ def multi_window_totals(
     """Like :func:`window_totals` for several windows sharing their start: one
     running sum serves them all.  Returns ``anchor_id``, ``key`` and, per window,
     ``<value>_<suffix>``: the total of the window ending at ``ends[suffix]``."""
+    probes = {"start": (F.col(anchor_ts) + F.lit(start), False)}
+    probes |= {f"end_{suffix}": (F.col(anchor_ts) + F.lit(end), end_inclusive) for suffix, end in ends.items()}
+    upto = totals_at(anchors, anchor_id, probes, rows, key, ts, values)
+    totals = [(F.col(f"{n}_end_{suffix}") - F.col(f"{n}_start")).alias(f"{n}_{suffix}") for suffix in ends for n in values]
+    return upto.select(anchor_id, key, *totals)
+
+
+def totals_at(
+    anchors: DataFrame,
+    anchor_id: str,
+    probes: dict[str, tuple[Column, bool]],
+    rows: DataFrame,
+    key: str,
+    ts: str,
+    values: dict[str, Column],
+) -> DataFrame:
+    """What ``values`` add up to over the anchor's key until given times.
+
+    ``probes`` names times of each anchor, and whether rows at just that time count.
+    The difference of two probes is the total between them, so every anchor can have
+    windows of its own length.  Returns ``anchor_id``, ``key`` and
+    ``<value>_<probe>`` columns; a probe at a NULL time has NULL totals."""
     names = list(values)
     types = {n: rows.select(v).schema[0].dataType for n, v in values.items()}
-    zeros = [F.lit(0).cast(types[n]).alias(n) for n in names]
-    data = rows.select(
+    line = rows.select(
         key, F.col(ts).alias("_t"), F.lit(ROW).alias("_r"), F.lit(None).cast("bigint").alias("_probe"),
         F.lit(None).cast("string").alias("_edge"),
         *[F.coalesce(v, F.lit(0).cast(types[n])).alias(n) for n, v in values.items()],
     )
-    base = anchors.select(key, F.col(anchor_id).cast("bigint").alias("_probe"), F.col(anchor_ts).alias("_a"))
-    line = data.unionByName(
-        base.select(
-            key, (F.col("_a") + F.lit(start)).alias("_t"), F.lit(BEFORE_ROWS).alias("_r"), "_probe",
-            F.lit("lo").alias("_edge"), *zeros,
-        )
-    )
-    for suffix, end in ends.items():
-        line = line.unionByName(
-            base.select(
-                key, (F.col("_a") + F.lit(end)).alias("_t"),
-                F.lit(AFTER_ROWS if end_inclusive else BEFORE_ROWS).alias("_r"), "_probe",
-                F.lit(f"hi:{suffix}").alias("_edge"), *zeros,
-            )
+    for edge, (time, inclusive) in probes.items():
+        probe = anchors.select(
+            key, time.alias("_t"), F.lit(AFTER_ROWS if inclusive else BEFORE_ROWS).alias("_r"),
+            F.col(anchor_id).cast("bigint").alias("_probe"), F.lit(edge).alias("_edge"),
+            *[F.lit(0).cast(types[n]).alias(n) for n in names],
         )
+        line = line.unionByName(probe.where("_t IS NOT NULL"))
     summed = running_sums(line, key, ["_t", "_r", "_probe", "_edge"], names, "_t").where(F.col("_probe").isNotNull())
-    lo = F.col("_edge") == "lo"
-    totals = [
-        (F.sum(F.when(F.col("_edge") == f"hi:{suffix}", F.col(n))) - F.sum(F.when(lo, F.col(n)))).alias(f"{n}_{suffix}")
-        for suffix in ends
-        for n in names
+    at = [F.sum(F.when(F.col("_edge") == edge, F.col(n))).alias(f"{n}_{edge}") for edge in probes for n in names]
+    return summed.groupBy(F.col("_probe").alias(anchor_id), key).agg(*at)
+
+
+def distinct_in_window(
+    anchors: DataFrame, anchor_id: str, anchor_ts: str, rows: DataFrame, key: str, row_id: str, ts: str, value: str,
+    width: timedelta,
+) -> DataFrame:
+    """(anchor_id, key, rows, distinct): how many rows of the anchor's key, and how many
+    different non-null values in them, lie in ``[anchor - width, anchor]``.
+
+    A row counts for all anchors until ``width`` after it.  Where the row before it with
+    the same value still counts too, one is taken off, so a value counts once, however
+    often it comes; no anchor meets any row."""
+    held = rows.where(F.col(value).isNotNull()).withColumn("_same", F.struct(key, value))
+    linked = with_previous(held.select(key, "_same", row_id, ts), "_same", [ts, row_id], [])
+    lasts = F.lit(width)
+    again = F.col(f"prev_{ts}") + lasts >= F.col(ts)
+
+    def step(source: DataFrame, time: Column, order: int, rows_: int, distinct: int) -> DataFrame:
+        return source.select(key, time.alias("_t"), F.lit(order).alias("_r"), F.lit(None).cast("bigint").alias("_probe"),
+                             F.lit(rows_).cast("bigint").alias("rows"), F.lit(distinct).cast("bigint").alias("distinct"))
+
+    repeated = linked.where(again)
+    steps = [
+        step(rows, F.col(ts), BEFORE_ROWS, 1, 0), step(rows, F.col(ts) + lasts, AFTER_ROWS, -1, 0),
+        step(linked, F.col(ts), BEFORE_ROWS, 0, 1), step(linked, F.col(ts) + lasts, AFTER_ROWS, 0, -1),
+        step(repeated, F.col(ts), BEFORE_ROWS, 0, -1), step(repeated, F.col(f"prev_{ts}") + lasts, AFTER_ROWS, 0, 1),
+        anchors.select(key, F.col(anchor_ts).alias("_t"), F.lit(ROW).alias("_r"), F.col(anchor_id).cast("bigint").alias("_probe"),
+                       F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("distinct")),
     ]
-    return summed.groupBy(F.col("_probe").alias(anchor_id), key).agg(*totals)
+    summed = running_sums(reduce(DataFrame.unionByName, steps), key, ["_t", "_r", "_probe"], ["rows", "distinct"], "_t")
+    return summed.where(F.col("_probe").isNotNull()).select(F.col("_probe").alias(anchor_id), key, "rows", "distinct")

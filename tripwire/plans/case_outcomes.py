@@ -180,14 +180,14 @@ def reactivation_card_reuse(
 
 
 def detector_signals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(user_id, signal_at, detector) of every alert of both detectors."""
+    """(user_id, login_id, signal_at, detector) of every alert of both detectors."""
     from tripwire.plans.incremental import daily_fingerprint_alerts
 
     reactivations = whole_history_alerts(spark, base_dir).select(
-        "user_id", F.col("recent_login_datetime").alias("signal_at"), F.lit("reactivation").alias("detector")
+        "user_id", "login_id", F.col("recent_login_datetime").alias("signal_at"), F.lit("reactivation").alias("detector")
     )
     fingerprints = daily_fingerprint_alerts(spark, base_dir).select(
-        "user_id", F.col("login_datetime").alias("signal_at"), F.lit("fingerprint").alias("detector")
+        "user_id", "login_id", F.col("login_datetime").alias("signal_at"), F.lit("fingerprint").alias("detector")
     )
     return reactivations.unionByName(fingerprints)
 

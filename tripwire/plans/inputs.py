@@ -34,6 +34,11 @@ def case_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "case_reviews")
 
 
+def login_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected login attempts, each once: copies of an attempt are identical."""
+    return read_table(spark, base_dir, "login_failures").dropDuplicates(["attempt_id"])
+
+
 def country_geo(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "country_geo")
 

@@ -1,4 +1,4 @@
-"""The account data model: four account tables plus case labels and country facts.
+"""The account data model: four account tables plus rejected logins, case labels and country facts.
 
 Identifiers are ``bigint``; timestamps are UTC wall-clock values held as
 ``timestamp_ntz``; money is ``decimal(10,2)``.  ``required`` lists the columns
@@ -102,6 +102,16 @@ CASE_REVIEWS = TableSpec(
     required=("case_id", "user_id", "opened_at", "source"),
 )
 
+LOGIN_FAILURES = TableSpec(
+    "login_failures",
+    (
+        ("attempt_id", LONG), ("user_id", LONG), ("attempted_at", TS), ("ip_address", STR),
+        ("device_id", STR), ("failure_reason", STR),
+    ),
+    primary_key="attempt_id",
+    required=("attempt_id", "attempted_at", "failure_reason"),
+)
+
 COUNTRY_GEO = TableSpec(
     "country_geo",
     (
@@ -113,7 +123,7 @@ COUNTRY_GEO = TableSpec(
 )
 
 TABLES: dict[str, TableSpec] = {
-    t.name: t for t in (USERS, LOGINS, PAYMENT_METHODS, DEPOSITS, CASE_REVIEWS, COUNTRY_GEO)
+    t.name: t for t in (USERS, LOGINS, PAYMENT_METHODS, DEPOSITS, CASE_REVIEWS, LOGIN_FAILURES, COUNTRY_GEO)
 }
 
 # The four account tables, in foreign-key order.
