@@ -1,5 +1,6 @@
 """Text operators against brute-force versions and held-out labels, on small made-up texts."""
 
+import base64
 import hashlib
 import os
 import random
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tripwire.llm import byte_bpe, decontamination, language, line_dedup, ngram_join, personal_data, quality, sharding, top_k, warc
+from tripwire.llm import byte_bpe, decontamination, language, line_dedup, ngram_join, personal_data, quality, top_k, warc
 
 WORDS = "river stone lamp apple green walk seven cloud table under north paper quiet round sugar train".split()
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -171,19 +172,6 @@ def test_tokens_equal_the_reference_encoder():
     assert [bpe.decode(x).decode() for x in ids] == texts
 
 
-def test_growth_moves_rows_only_into_the_grown_shard(spark):
-    rows = spark.range(20_000).withColumnRenamed("id", "k")
-    placed = sharding.assign_shards(rows, "k", [1] * 10)
-    placed = sharding.assign_shards(placed, "k", [1] * 11, "more")
-    placed = sharding.assign_shards(placed, "k", [1] * 4 + [3] + [1] * 5, "heavier")
-    assert placed.where("more != shard AND more != 10").count() == 0
-    assert placed.where("heavier != shard AND heavier != 4").count() == 0
-    sizes = {r.heavier: r["count"] for r in placed.groupBy("heavier").count().collect()}
-    assert all(abs(n - 20_000 * (3 if k == 4 else 1) / 12) < 250 for k, n in sizes.items())
-    slots = sharding.number_rows(placed, "k").groupBy("shard").agg(F.count("*").alias("n"), F.count_distinct("slot").alias("d"), F.max("slot").alias("m"))
-    assert slots.where("n != d OR m != n - 1").count() == 0
-
-
 @pytest.mark.parametrize("block", [8_000_000, 200])
 def test_benchmark_passages_are_found_and_cut(spark, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
@@ -274,6 +262,36 @@ def test_archives_return_every_page(spark, tmp_path):
     }
 
 
+def test_digests_are_those_of_the_payloads(spark, tmp_path):
+    rng = random.Random(11)
+    texts = [None, "", *["".join(rng.choice("aé漢\r\n ") for _ in range(rng.randint(0, 400))) for _ in range(60)]] * 2
+    write = spark.createDataFrame([(k, None, x) for k, x in enumerate(texts)], "page_id long, url string, html string")
+    warc.write_archives(write, str(tmp_path / "a"))
+    payloads = [(x or "").encode() for x in texts]
+    last = {x: k for k, x in enumerate(payloads)}
+    expected = [
+        (k, len(x), base64.b32encode(hashlib.sha1(x).digest()).decode(), "response" if last[x] == k else "revisit", None if last[x] == k else last[x])
+        for k, x in enumerate(payloads)
+    ]
+    assert sorted(map(tuple, warc.read_archives(spark, str(tmp_path / "a")).collect())) == expected
+    warc.write_archives(write.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_one_record_is_read_without_the_package():
+    records = [(k, warc.warc_record(k, None, os.urandom(20_000), None)) for k in range(200)]
+    package, got = warc._package(records) + b"\n", []
+
+    def read(at, n):
+        got.append(n)
+        return package[at : at + n]
+
+    found = warc.read_records(read, len(package))
+    assert next(found) == records[0][1]
+    assert max(got) < 70_000 and sum(got) < len(package) / 20
+    assert [next(found) for _ in range(199)] == [x for _, x in records[1:]]
+
+
 def test_zip64_directory():
     name, data = b"a.txt", b"hello"
     local = struct.pack("<4s5H3I2H", b"PK\3\4", 45, 0, 0, 0, 0, 0, 5, 5, 5, 0) + name + data

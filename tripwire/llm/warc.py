@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,7 +159,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
 
     Of pages with equal payloads of at least ``min_bytes`` the one with the
     largest page_id is stored; the others become revisit records that refer to
-    it.  A null html is an empty payload, a null url is left out.  Files are
+    it.  A null html is an empty payload, a null url is left out; rows with a null
+    page_id are not archived.  Files are
     written by Spark's text writer, one package each, so any file system that
     Spark reaches will do.
     """
@@ -171,19 +173,33 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
     packages.select(F.col("package").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def open_ranges(path: str) -> Read:
+    """Reads ranges of a file in a local folder, HDFS, S3 or Google storage, as Spark names it."""
+    path = re.sub(r"^file:/+", "file:///", re.sub(r"^s3[an]:", "s3:", path))
+    system, name = FileSystem.from_uri(path)
+    file = system.open_input_file(name)
+
+    def read(at: int, size: int) -> bytes:
+        file.seek(at)
+        return file.read(size)
+
+    return read
+
+
+def read_archives(spark: SparkSession, folder: str, open_file: Callable[[str], Read] = open_ranges) -> DataFrame:
     """What the records of all packages in ``folder`` say: page_id, payload_bytes,
-    payload_digest (base32 SHA-1), record_type and refers_to."""
+    payload_digest (base32 SHA-1), record_type and refers_to.
+
+    Spark lists the files; a task reads the directory, the index and then each record
+    of its packages with ``open_file``, so it never holds more than one record."""
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column("content"):
-                data = memoryview(content.as_buffer())
-                records = read_records(lambda at, n, data=data: bytes(data[at : at + n]), len(data))
-                yield pa.RecordBatch.from_pylist([parse_record(x) for x in records], schema=schema)
+            for path, size in zip(batch.column("path").to_pylist(), batch.column("length").to_pylist()):
+                yield pa.RecordBatch.from_pylist([parse_record(x) for x in read_records(open_file(path), size)], schema=schema)
 
-    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("content")
+    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "length")
     return files.mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
