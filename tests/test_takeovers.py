@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as bf
 from tripwire.operators.window_totals import distinct_in_window
-from tripwire.plans import inputs, login_failures, login_failures_sql, takeover_losses, takeover_model
+from tripwire.plans import inputs, login_failures, login_failures_sql, review_queue, takeover_losses, takeover_model
 
 DAYS_90 = timedelta(days=90)
 
@@ -95,3 +95,21 @@ def test_model_of_one_kind(spark, tmp_path, labels):
     assert takeover_model.learn_takeovers(table, folder) == bool(labels)
     if labels:
         assert {r.probability for r in takeover_model.score_logins(table, folder).collect()} == set(labels)
+
+
+@pytest.mark.parametrize("as_of", [datetime(2025, 1, 1), datetime(2024, 6, 15)])
+def test_review_queue(spark, data_root, as_of):
+    folder = f"{data_root}/sf0.1"
+    t, expected = bf.Tables(folder), {}
+    alerts = [(r[0], r[2], r[7]) for r in bf.reactivations(t, each=True)] + [(r[2], r[1], None) for r in bf.fingerprint_changes(t, each=True)]
+    for user, at, score in alerts:
+        if at > as_of - bf.DAY:
+            expected.setdefault(user, []).append((at, score))
+    for user, own in expected.items():
+        first, scores = min(at for at, _ in own), [s for _, s in own if s is not None]
+        paid = sum(d["amount_gbp"] for d in t.deposits[user] if d["status"] == "approved" and d["dep_datetime"] >= first)
+        is_open = any(c["user_id"] == user and c["opened_at"] <= as_of and (c["closed_at"] is None or c["closed_at"] > as_of) for c in t.cases)
+        expected[user] = (user, max(scores, default=None), len(own) - len(scores), first, paid, is_open)
+    assert len(expected) > 3
+    got = review_queue.daily_review_queue(spark, folder, as_of=str(as_of))
+    assert sorted(map(tuple, got.collect())) == sorted(expected.values())

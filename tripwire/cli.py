@@ -32,6 +32,7 @@ from tripwire.plans import (
     login_profiles,
     reactivation,
     replay,
+    review_queue,
     sketches,
     takeover_losses,
     takeover_model,
@@ -43,7 +44,7 @@ from tripwire.streaming import jobs as streaming
 MODULES = (
     reactivation, fingerprint, audit, ingest, upserts, incremental, replay, case_outcomes, calibration,
     login_profiles, deposit_signals, draining, links, sketches,
-    login_failures, takeover_losses, takeover_model, streaming,
+    login_failures, review_queue, takeover_losses, takeover_model, streaming,
 )
 
 
