@@ -4,6 +4,8 @@ import pytest
 
 from tripwire.plans import case_outcomes as co
 from tripwire.plans import case_outcomes_sql as cos
+from tripwire.plans import case_timeline as ct
+from tripwire.plans import case_timeline_sql as cts
 from tripwire.plans import draining as dr
 from tripwire.plans import draining_sql as drs
 from tripwire.plans import links as lk
@@ -16,6 +18,7 @@ CASES = [
     (co, cos, "confirmed_loss_by_month"),
     (co, cos, "threshold_calibration_grid"),
     (co, cos, "reactivation_card_reuse"),
+    (ct, cts, "case_evidence_timeline"),
     (dr, drs, "multi_horizon_draining"),
     (dr, drs, "stored_vs_new_card_draining"),
     (lk, lks, "shared_card_accounts"),

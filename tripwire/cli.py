@@ -22,6 +22,7 @@ from tripwire.plans import (
     audit,
     calibration,
     case_outcomes,
+    case_timeline,
     deposit_signals,
     draining,
     fingerprint,
@@ -42,7 +43,7 @@ from tripwire.sources.sinks import write_run
 from tripwire.streaming import jobs as streaming
 
 MODULES = (
-    reactivation, fingerprint, audit, ingest, upserts, incremental, replay, case_outcomes, calibration,
+    reactivation, fingerprint, audit, ingest, upserts, incremental, replay, case_outcomes, case_timeline, calibration,
     login_profiles, deposit_signals, draining, links, sketches,
     login_failures, review_queue, takeover_losses, takeover_model, streaming,
 )
