@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tripwire.functions.time import elapsed_whole_hours, hour_boundary_gap, ts_lit
 from tripwire.operators.activity import active_users, histories_of
 from tripwire.operators.dedupe import current_deposits_of
-from tripwire.operators.range_join import range_join
 from tripwire.operators.sequence import login_sequence
 from tripwire.operators.window_totals import window_totals
 from tripwire.plans import inputs
@@ -91,32 +90,9 @@ def fingerprint_triggers(logins: DataFrame, gap_mode: str = "boundaries", max_ga
     return fingerprint_changes(fingerprint_transitions(seq, gap_mode), max_gap_hours)
 
 
-def post_login_deposits(triggers: DataFrame, deposits: DataFrame, window: timedelta) -> DataFrame:
-    """(trigger, deposit) pairs with the deposit inside the trigger's window, any method."""
-    trig = triggers.select("user_id", "login_id", "last_login")
-    deps = deposits.select(
-        "user_id", "deposit_id", F.col("status").alias("dep_status"), F.col("amount").alias("dep_amount"),
-        "dep_datetime",
-    )
-    return range_join(trig, deps, "user_id", "last_login", window, "dep_datetime")
-
-
-def deposit_outcomes(matched: DataFrame, grain: str = "user") -> DataFrame:
-    """Approved and failed counts, approved and attempted sums per user or trigger,
-    from explicit (trigger, deposit) pairs."""
-    keys = ["user_id"] if grain == "user" else ["login_id"]
-    approved = F.col("dep_status") == "approved"
-    return matched.groupBy(*keys).agg(
-        F.count(F.when(approved, F.col("deposit_id"))).alias("approved_dep_count"),
-        F.count(F.when(F.col("dep_status") == "failed", F.col("deposit_id"))).alias("failed_dep_count"),
-        F.sum(F.when(approved, F.col("dep_amount"))).alias("actual_total_deposit"),
-        F.sum("dep_amount").alias("total_attempted_deposit"),
-    )
-
-
 def window_outcomes(triggers: DataFrame, deposits: DataFrame, window: timedelta, grain: str = "user") -> DataFrame:
-    """The same measures as :func:`deposit_outcomes`, computed as window totals
-    over each user's deposits instead of from (trigger, deposit) pairs: a user
+    """Approved and failed counts, approved and attempted sums per user or trigger,
+    as window totals over each user's deposits instead of (trigger, deposit) pairs: a user
     with many triggers and many deposits costs no pairwise join.  Per-user totals
     are the sums of the per-trigger totals, so a deposit inside two windows
     counts in both."""

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.operators.dedupe import current_deposits
-from tripwire.session import new_work_dir
+from tripwire.session import new_work_dir, stored
 from tripwire.sources.schema import ACCOUNT_TABLES, TABLES
 from tripwire.sources.sinks import read_latest, write_attempt
 from tripwire.sources.tables import read_table
@@ -31,9 +31,12 @@ from tripwire.sources.tables import read_table
 REPORT_COLUMNS = ["table_name", "rows_read", "rows_quarantined", "rows_loaded"]
 
 
-def _parent_flag(child: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
-    keys = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-    return child.join(keys.withColumn(flag, F.lit(True)), fk, "left")
+def _flag_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
+    """Set ``flag`` on rows whose ``fk`` has no parent.  The missing keys are found among
+    the distinct ones and stored, so the rows of a busy key are joined with a table that
+    is small unless the delivery is broken."""
+    missing = child.select(fk).where(F.col(fk).isNotNull()).distinct().join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
+    return child.join(stored(missing, "orphans").withColumn(flag, F.lit(True)), fk, "left")
 
 
 def checked_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
@@ -41,12 +44,10 @@ def checked_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
     spec = TABLES[name]
     df = tables[name]
     rules: list[Column] = [F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in spec.required]
-    flags = []
     for fk, (parent, pk) in spec.foreign_keys.items():
-        flag = f"_has_{fk}"
-        df = _parent_flag(df, fk, tables[parent], pk, flag)
-        rules.append(F.when(F.col(fk).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan:{fk}")))
-        flags.append(flag)
+        flag = f"_no_{fk}"
+        df = _flag_orphans(df, fk, tables[parent], pk, flag)
+        rules.append(F.when(F.col(flag), F.lit(f"orphan:{fk}")))
     return df.withColumn("rule", F.coalesce(*rules)).select(*spec.column_names, "rule")
 
 

@@ -88,10 +88,8 @@ def attacker_device_reuse(spark: SparkSession, base_dir: str, days: int = 90) ->
     others = logins.select(
         "device_id", F.col("user_id").alias("other_user"), "login_id", F.col("login_datetime").alias("other_at")
     )
-    around = devices.join(others, "device_id").where(
-        (F.col("other_user") != F.col("user_id"))
-        & F.col("other_at").between(F.col("opened_at") - F.lit(span), F.col("opened_at") + F.lit(span))
-    )
+    since = devices.withColumn("since", F.col("opened_at") - F.lit(span))
+    around = range_join(since, others, "device_id", "since", 2 * span, "other_at").where(F.col("other_user") != F.col("user_id"))
     confirmed_users = cases.select(F.col("user_id").alias("other_user")).distinct().withColumn("_confirmed", F.lit(True))
     per_device = around.join(confirmed_users, "other_user", "left").groupBy("case_id", "device_id").agg(
         F.count_distinct("other_user").alias("other_accounts"),

@@ -37,14 +37,11 @@ def logins_after_failed_bursts(
     )
 
 
-def credential_stuffing_sources(
-    spark: SparkSession, base_dir: str, min_accounts: int = 10, success: timedelta = timedelta(hours=24)
-) -> DataFrame:
-    """Addresses that tried ``min_accounts`` accounts or more in a clock hour, and into
-    how many of those they logged in within ``success`` after an attempt."""
-    failures = inputs.login_failures(spark, base_dir).where(F.col("ip_address").isNotNull())
+def stuffing_sources(failures: DataFrame, min_accounts: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Addresses that tried ``min_accounts`` accounts or more in a clock hour, and the
+    accounts that each of them tried then, with the first and last attempt."""
     # one row per address, hour and account first, so a busy address is spread over the accounts it tries
-    tried = failures.groupBy("ip_address", hour_start("attempted_at").alias("hour_start"), "user_id").agg(
+    tried = failures.where(F.col("ip_address").isNotNull()).groupBy("ip_address", hour_start("attempted_at").alias("hour_start"), "user_id").agg(
         F.count("*").alias("attempts"), F.min("attempted_at").alias("first_at"), F.max("attempted_at").alias("last_at")
     )
     sources = tried.groupBy("ip_address", "hour_start").agg(
@@ -52,12 +49,26 @@ def credential_stuffing_sources(
         F.sum("attempts").alias("attempts"),
         F.sum(F.when(F.col("user_id").isNull(), F.col("attempts")).otherwise(0)).alias("unknown_names"),
     ).where(F.col("accounts") >= min_accounts)
-    logins = inputs.logins(spark, base_dir).select("ip_address", "user_id", "login_datetime")
+    return sources, tried.drop("attempts").join(sources.select("ip_address", "hour_start"), ["ip_address", "hour_start"], "left_semi")
+
+
+def stuffed_logins(targets: DataFrame, logins: DataFrame, success: timedelta = timedelta(hours=24)) -> DataFrame:
+    """The ``targets`` of :func:`stuffing_sources` with each login from the same address
+    within ``success`` after an attempt."""
     # attempts of one hour are less than ``success`` apart: their windows form one, from the first to after the last
-    targets = tried.drop("attempts").join(sources.select("ip_address", "hour_start"), ["ip_address", "hour_start"], "left_semi")
+    logins = logins.select("ip_address", "user_id", "login_id", "login_datetime")
     entered = range_join(targets, logins, ["ip_address", "user_id"], "first_at", success + timedelta(hours=1), "login_datetime")
+    return entered.where(F.col("login_datetime") <= F.col("last_at") + F.lit(success))
+
+
+def credential_stuffing_sources(
+    spark: SparkSession, base_dir: str, min_accounts: int = 10, success: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """Addresses that tried ``min_accounts`` accounts or more in a clock hour, and into
+    how many of those they logged in within ``success`` after an attempt."""
+    sources, targets = stuffing_sources(inputs.login_failures(spark, base_dir), min_accounts)
     breached = (
-        entered.where(F.col("login_datetime") <= F.col("last_at") + F.lit(success))
+        stuffed_logins(targets, inputs.logins(spark, base_dir), success)
         .select("ip_address", "hour_start", "user_id").distinct()
         .groupBy("ip_address", "hour_start").agg(F.count("*").alias("breached_accounts"))
     )
