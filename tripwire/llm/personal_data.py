@@ -41,8 +41,32 @@ _VALID = {
     "phone": f"length({_DIGITS}) BETWEEN 10 AND 15",
     "other": "true",
 }
-_GATE = {"email": "contains(text, '@')", "ip": "_digits", "card": "_digits", "phone": "_digits AND contains(text, '+')", "other": "_digits OR contains(text, '@')"}
-_SPAN = "struct<start:int,end:int,kind:int,match:string,before:string>"
+_DIGIT = "text RLIKE '[0-9]'"
+_GATE = {"email": "contains(text, '@')", "ip": _DIGIT, "card": _DIGIT, "phone": f"contains(text, '+') AND {_DIGIT}", "other": f"(contains(text, '@') OR {_DIGIT})"}
+_SPAN = "struct<start:int,kind:int,end:int,match:string,before:string>"
+
+#: How published access keys begin: cloud, code hosting, chat, payment, mail and package services, and web tokens.
+KEY_PREFIXES = (
+    "AKIA", "ASIA", "AIza", "ya29.", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "xoxa-", "xoxr-", "xapp-",
+    "sk_live_", "sk_test_", "pk_live_", "pk_test_", "rk_live_", "whsec_", "sk-", "hf_", "npm_", "pypi-", "dop_v1_", "shpat_", "key-", "SG.", "eyJ",
+)
+#: Length of the bank account numbers (IBAN) of each country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "CH": 21, "CR": 22, "CY": 28, "CZ": 24,
+    "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27,
+    "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LI": 21, "LT": 20,
+    "LU": 20, "LV": 21, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29,
+    "PT": 25, "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "XK": 20,
+}
+#: Mail services that give addresses to private persons.
+MAIL_SERVICES = (
+    "gmail.com", "googlemail.com", "outlook.com", "hotmail.com", "live.com", "msn.com", "yahoo.com", "ymail.com", "aol.com", "icloud.com", "me.com",
+    "proton.me", "protonmail.com", "gmx.de", "gmx.net", "web.de", "t-online.de", "orange.fr", "free.fr", "laposte.net", "wanadoo.fr", "libero.it",
+    "mail.ru", "yandex.ru", "qq.com", "163.com", "126.com", "btinternet.com", "comcast.net", "verizon.net", "zoho.com", "fastmail.com",
+)
+_KEY = "^(" + "|".join(x.replace(".", "[.]") for x in KEY_PREFIXES) + ")[-_.A-Za-z0-9]{12,}$"
+_IBAN = "^(" + "|".join(f"{land}[0-9]{{2}}[0-9A-Z]{{{n - 4}}}" for land, n in IBAN_LENGTHS.items()) + ")[.]?$"
+_MAIL = "@(" + "|".join(x.replace(".", "[.]") for x in MAIL_SERVICES) + ")[.]?$"
 
 _CUES = "(mail|phone|tel|call|fax|card|visa|account|iban|token|key|secret|password|passwd|ssn|passport|address|contact|login|user)"
 _HARMLESS = "(version|licen[cs]e|page|chapter|section|figure|table|release|copyright|year|isbn|volume|by-nc|by-sa)"
@@ -50,8 +74,8 @@ _HARMLESS = "(version|licen[cs]e|page|chapter|section|figure|table|release|copyr
 LABELERS = {
     "shape": "CASE WHEN x.match RLIKE '@[A-Za-z0-9-]+[.]' OR x.match RLIKE '^[0-9a-f]{32,}$' THEN 1 WHEN x.match RLIKE '^[0-9.-]+$' "
     "OR x.match RLIKE '^[A-Za-z.-]+[0-9]{1,3}[.]?$' THEN -1 ELSE 0 END",
-    "lists": "CASE WHEN x.match RLIKE '^(sk|pk|ghp|xox[bp]|AKIA|eyJ)[-_A-Za-z0-9]{12,}' OR x.match RLIKE '[.](com|org|net|edu|gov|io|de|fr|es|uk)[.]?$' "
-    "THEN 1 WHEN x.match RLIKE '^(19|20)[0-9]{2}([-.][0-9]{1,2}){0,2}[.]?$' THEN -1 ELSE 0 END",
+    "lists": f"CASE WHEN x.match RLIKE '{_KEY}' OR x.match RLIKE '{_IBAN}' OR lower(x.match) RLIKE '{_MAIL}' THEN 1 "
+    "WHEN x.match RLIKE '^(19|20)[0-9]{2}([-.][0-9]{1,2}){0,2}[.]?$' THEN -1 ELSE 0 END",
     "context": f"CASE WHEN lower(x.before) RLIKE '{_CUES}[^a-z]*$' THEN 1 WHEN lower(x.before) RLIKE '{_HARMLESS}[^a-z]*$' THEN -1 ELSE 0 END",
 }
 #: Features of a candidate, all in a few steps, so that equal ones can be counted together.
@@ -64,32 +88,49 @@ FEATURES = {
 }
 
 
+def _scan(array: str, step: str) -> str:
+    """Running totals of ``array``: in pass k, ``step`` joins ``x`` with ``y``, the total 2**k
+    places before it.  Takes n log n steps, where appending one total after another copies n * n."""
+    passes = f"sequence(0, cast(floor(log2(greatest(size({array}), 1))) AS int))"
+    return f"aggregate({passes}, {array}, (a, k) -> transform(a, (x, i) -> if(i < shiftleft(1, k), x, transform(array(a[i - shiftleft(1, k)]), y -> {step})[0])))"
+
+
 def _found(kind: str) -> Column:
     """Spans of ``kind`` in the column text, leftmost first, without overlap.
 
-    The text is cut at the matches; the lengths of the pieces sum up to the
-    positions, in characters.  A match that isn't valid is passed over whole."""
+    The text is cut at the matches; running totals of the lengths of the pieces are
+    the positions, in characters.  A match that isn't valid is passed over whole."""
     pattern = "'" + _PATTERNS[kind].replace("\\", "\\\\") + "'"
-    none, order = f"cast(array() AS array<{_SPAN}>)", KINDS.index(kind)
-    before = "right(x.gap, 24)" if kind == "other" else "''"
+    before = "right(p.gap[i], 24)" if kind == "other" else "''"
+    # a one-element array holds what the steps share, so that it is computed once
+    ends = _scan("transform(p.match, (m, i) -> length(p.gap[i]) + length(m))", "x + y")
     return F.expr(
-        f"""if({_GATE[kind]}, aggregate(
-            zip_with(split(text, {pattern}, -1), regexp_extract_all(text, {pattern}, 0), (gap, match) -> named_struct('gap', gap, 'match', match)),
-            named_struct('at', 0, 'found', {none}),
-            (s, x) -> named_struct('at', s.at + length(x.gap) + coalesce(length(x.match), 0), 'found',
-                if(x.match IS NOT NULL AND {_VALID[kind].format(x="x.match")}, concat(s.found, array(named_struct('start', s.at + length(x.gap),
-                'end', s.at + length(x.gap) + length(x.match), 'kind', {order}, 'match', x.match, 'before', {before}))), s.found)),
-            s -> s.found), {none})"""
+        f"""if({_GATE[kind]}, transform(
+            transform(array(struct(split(text, {pattern}, -1) AS gap, regexp_extract_all(text, {pattern}, 0) AS match)), p -> struct(p.gap, p.match, {ends} AS ends)),
+            p -> filter(transform(p.match, (m, i) -> named_struct('start', p.ends[i] - length(m), 'kind', {KINDS.index(kind)}, 'end', p.ends[i], 'match', m, 'before', {before})),
+                x -> {_VALID[kind].format(x="x.match")}))[0], cast(array() AS array<{_SPAN}>))"""
     )
 
 
+def _apart(more: str, strict: str) -> str:
+    """The spans ``more`` that overlap none of ``strict``.
+
+    In one line by position, a span of ``more`` stands at its end and so after all strict
+    ones that begin before that; it is apart if none of them reaches beyond its start."""
+    line = f"""array_sort(concat(
+        transform({strict}, x -> struct(x.start AS at, 1 AS strict, x.end AS reach, x AS span)),
+        transform({more}, x -> struct(x.end AS at, 0 AS strict, 0 AS reach, x AS span))))"""
+    reach = _scan("transform(p, x -> x.reach)", "greatest(x, y)")
+    return f"""transform(transform(array({line}), p -> struct(p AS line, {reach} AS reach)),
+        p -> transform(filter(transform(p.line, (x, i) -> struct(x.span, x.strict = 0 AND p.reach[i] <= x.span.start AS apart)), x -> x.apart), x -> x.span))[0]"""
+
+
 def _prepared(docs: DataFrame, others: list[str]) -> DataFrame:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(*others, text.alias("text")).withColumn("_digits", F.col("text").rlike("[0-9]"))
+    return docs.select(*others, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
 def _exploded(docs: DataFrame) -> DataFrame:
-    return _prepared(docs, []).where("_digits OR contains(text, '@')").select(F.explode(_found("other")).alias("x"))
+    return _prepared(docs, []).where(_GATE["other"]).select(F.explode(_found("other")).alias("x"))
 
 
 def label_probabilities(patterns: list[tuple[tuple[int, ...], int]], prior: float = 0.5, rounds: int = 30) -> dict[tuple[int, ...], float]:
@@ -161,14 +202,13 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None, thres
     strict kinds are always complete; the classifier adds spans of the kind
     ``other`` where none of them lies.  A null text counts as empty."""
     others = tx.quoted([c for c in docs.columns if c.lower() not in {"text", "spans"}])
-    strict = _prepared(docs, others).withColumn("_strict", F.concat(*[_found(k) for k in KINDS[:4]]))
-    more = F.expr(f"cast(array() AS array<{_SPAN}>)")
+    strict, more = tx.unused(docs, "strict"), tx.unused(docs, "more")
+    found = _prepared(docs, others).withColumn(strict, F.concat(*[_found(k) for k in KINDS[:4]]))
+    spans = F.col(strict)
     if classifier:
-        strict = strict.withColumn("_more", _found("other"))
-        more = F.expr(f"filter(_more, x -> {classifier.condition(threshold)} AND NOT exists(_strict, y -> y.start < x.end AND x.start < y.end))")
-    return strict.select(*others, F.array_sort(F.concat("_strict", more)).alias("_all")).select(
-        *others, F.expr("transform(array_sort(_all, (a, b) -> CASE WHEN a.start != b.start THEN a.start - b.start ELSE a.kind - b.kind END), x -> struct(x.start, x.end, x.kind, x.match))").alias("spans")
-    )
+        found = found.withColumn(more, _found("other")).withColumn(more, F.expr(f"filter({more}, x -> {classifier.condition(threshold)})"))
+        spans = F.concat(strict, F.expr(f"if(size({more}) = 0, {more}, {_apart(more, strict)})"))
+    return found.select(*others, F.transform(F.array_sort(spans), lambda x: F.struct(x.start, x.end, x.kind, x.match)).alias("spans"))
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,4 +222,5 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.expr(f"cast(size(filter(spans, x -> x.kind = {k})) AS long)").alias(f"n_{kind}") for k, kind in enumerate(KINDS[:4])],
         F.sha2(F.expr(listed.format("filter(spans, x -> x.kind < 4)")), 256).alias("base_sha256"),
         F.expr(listed.format("spans")).alias("spans"),
+        F.expr("cast(size(filter(spans, x -> x.kind = 4)) AS long)").alias("n_added"),
     )
