@@ -35,13 +35,15 @@ from pyspark.sql import functions as F
 
 from tripwire.llm import text as tx
 from tripwire.operators.graph import link_components
-from tripwire.session import materialize
+from tripwire.session import materialize, stored
 
 #: Coordinates of an R-tree point.
 DIMENSIONS = 64
 #: Documents and n-grams a leaf holds at most (a single larger document has a leaf of its own).
 LEAF_DOCUMENTS = 256
 LEAF_GRAMS = 500_000
+#: Leaves of a region that meet those of another block in one task.
+BLOCK_LEAVES = 64
 
 #: Bits of a region key that are moved.  Different keys that become equal only add
 #: documents to bound: sets are linked by their n-grams, never by their keys.
@@ -239,6 +241,23 @@ def _join_leaves(percent: int):
     return run
 
 
+def leaf_pairs(leaves: DataFrame, percent: int, block_leaves: int = BLOCK_LEAVES) -> DataFrame:
+    """Pairs of leaves of one region that may hold linked documents, by their corner points.
+
+    A region with more than ``block_leaves`` leaves is cut into blocks, and every two
+    blocks meet under a key of their own, so its pairs spread over many tasks."""
+    large = stored(leaves.groupBy("region").agg(F.ceil(F.count("*") / block_leaves).cast("int").alias("blocks")).where("blocks > 1"), "regions")
+    cut = leaves.join(large, "region", "left").na.fill(1, ["blocks"]).withColumn("own", F.expr("cast(pmod(xxhash64(leaf), blocks) AS int)"))
+    each = F.explode(F.expr("sequence(0, blocks - 1)"))
+    one = cut.select("*", each.alias("block2")).withColumnRenamed("own", "block").drop("blocks")
+    two = cut.select("*", each.alias("block")).withColumnRenamed("own", "block2").drop("blocks")
+    keys = ["region", "block", "block2"]
+    return one.join(two.select(*keys, *[F.col(c).alias(f"{c}2") for c in leaves.columns if c != "region"]), keys).where(
+        f"""leaf < leaf2 AND 100 * largest >= {percent} * smallest2 AND 100 * largest2 >= {percent} * smallest
+        AND {100 + percent} * aggregate(zip_with(corner, corner2, (x, y) -> least(x, y)), 0L, (s, x) -> s + x) >= {percent} * (smallest + smallest2)"""
+    )
+
+
 def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """Groups of documents whose word n-gram sets are similar.
 
@@ -271,12 +290,7 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     points = texts.join(searched, "doc_id").repartitionByRange("region", "n_shingles", "doc_id").sortWithinPartitions("region", "n_shingles", "doc_id")
     nodes = materialize(points.mapInArrow(_pack(size, percent), _NODE_DDL))
 
-    leaves = nodes.where("leaf IS NOT NULL").drop("a", "b")
-    other = leaves.select("region", *[F.col(c).alias(f"{c}2") for c in leaves.columns if c != "region"])
-    pairs = leaves.join(other, "region").where(
-        f"""leaf < leaf2 AND 100 * largest >= {percent} * smallest2 AND 100 * largest2 >= {percent} * smallest
-        AND {100 + percent} * aggregate(zip_with(corner, corner2, (x, y) -> least(x, y)), 0L, (s, x) -> s + x) >= {percent} * (smallest + smallest2)"""
-    )
+    pairs = leaf_pairs(nodes.where("leaf IS NOT NULL").drop("a", "b"), percent)
     across = pairs.select("ids", "ends", "grams", "ids2", "ends2", "grams2").mapInArrow(_join_leaves(percent), "a long, b long")
     linked = link_components(nodes.where("a IS NOT NULL").select("a", "b").unionByName(across))
 
