@@ -71,7 +71,7 @@ def credential_reset_list(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     evidence = reduce(DataFrame.unionByName, [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()])
     # one row per login first, so a busy account's entries are counted before they meet
-    entries = evidence.groupBy(*entry).agg(*[F.max(F.col("kind") == kind).alias(kind) for kind in kinds])
+    entries = evidence.where(F.col("user_id").isNotNull()).groupBy(*entry).agg(*[F.max(F.col("kind") == kind).alias(kind) for kind in kinds])
     accounts = entries.groupBy("user_id").agg(
         *[F.max(kind).alias(kind) for kind in kinds], F.count("login_id").alias("entries"),
         F.min("login_datetime").alias("first_entry_at"), F.max("login_datetime").alias("last_entry_at"),
