@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_streaming import _rows
+from tripwire.plans import holds
 from tripwire.plans.holds import batch_deposit_holds
 from tripwire.plans.incremental import daily_fingerprint_alerts
 from tripwire.sources.schema import TABLES
@@ -60,6 +61,29 @@ def test_holds_come_with_their_deposit(spark, tmp_path):
     assert held() == [(9, "fingerprint_change", 3)]
 
 
+def test_only_accounts_with_a_suspicious_login_are_looked_at(spark, tmp_path, monkeypatch):
+    """The login sequence is made once a micro-batch, and no deposit of another account is resolved."""
+    seen, sequences = [], []
+    view = jobs.holds_view(spark, str(tmp_path))
+    judge, sequence = view.compute, holds.login_sequence
+    monkeypatch.setattr(view, "compute", lambda logins, deposits, cards: seen.append((logins, deposits, cards)) or judge(logins, deposits, cards))
+    monkeypatch.setattr(holds, "login_sequence", lambda *a: sequences.append(a) or sequence(*a))
+    logins = [login(1, 0, "GB", "mobile"), login(2, 60, "FR", "desktop"), login(3, 0, "GB", "mobile", 2), login(4, 60, "FR", "mobile", 2),
+              login(5, 0, None, "mobile", 3), login(6, 60, "FR", "desktop", 3), login(7, -600_000, "GB", None, 4), login(8, 60, None, None, 4),
+              login(2, 60, "FR", "desktop")]
+    cards = [{"pm_id": u, "user_id": u, "registered_at": at(61), "card_number_masked": "made-up 1"} for u in (1, 2, 3, 4)]
+    paid = {"payment_method": "debit card", "card_number_masked": "made-up 1"}
+    view.on_batch(feed(spark, logins=logins, deposits=[deposit(10 + u, 70, user=u, **paid) for u in (1, 2, 3, 4)], payment_methods=cards), 0)
+    assert sorted((r.deposit_id, r.reason, r.login_id) for r in view.result().collect()) == [
+        (11, "fingerprint_change", 2), (14, "new_card_after_dormancy", 8)]
+    [(found, deposits, cards)] = seen
+    assert len(sequences) == 1 and sorted(r.login_id for r in found.collect()) == [2, 8]
+    assert {r.user_id for r in deposits.collect()} == {r.user_id for r in cards.collect()} == {1, 4}
+    # an account whose logins are no longer suspicious loses its holds
+    view.on_batch(feed(spark, logins=[login(9, 30, "FR", "desktop")]), 1)
+    assert [r.deposit_id for r in view.result().collect()] == [14]
+
+
 def test_alerts_show_when_their_window_has_closed(spark, tmp_path):
     view = jobs.fingerprint_view(spark, str(tmp_path), witnesses=2)
     shown = lambda **o: [(r.login_id, r.approved_dep_count) for r in view.result(**o).collect()]
