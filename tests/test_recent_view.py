@@ -84,6 +84,18 @@ def test_only_accounts_with_a_suspicious_login_are_looked_at(spark, tmp_path, mo
     assert [r.deposit_id for r in view.result().collect()] == [14]
 
 
+def test_fingerprint_triggers_are_found_before_deposits_are_read(spark, tmp_path, monkeypatch):
+    seen = []
+    view = jobs.fingerprint_view(spark, str(tmp_path))
+    judge = view.compute
+    monkeypatch.setattr(view, "compute", lambda logins, deposits, cards: seen.append((logins, deposits)) or judge(logins, deposits, cards))
+    logins = [login(1, 0, "GB", "mobile"), login(2, 60, "FR", "desktop"), login(3, 0, "GB", None, 2), login(4, 60, "FR", "mobile", 2)]
+    view.on_batch(feed(spark, logins=logins + logins[:2], deposits=[deposit(7, 70), deposit(7, 70, "approved"), deposit(8, 70, user=2)]), 0)
+    [(found, deposits)] = seen
+    assert [r.login_id for r in found.collect()] == [2] and [(r.deposit_id, r.status) for r in deposits.collect()] == [(7, "approved")]
+    assert [(r.login_id, r.approved_dep_count, r.total_attempted_deposit) for r in view.result(ended=True).collect()] == [(2, 1, 10)]
+
+
 def test_alerts_show_when_their_window_has_closed(spark, tmp_path):
     view = jobs.fingerprint_view(spark, str(tmp_path), witnesses=2)
     shown = lambda **o: [(r.login_id, r.approved_dep_count) for r in view.result(**o).collect()]

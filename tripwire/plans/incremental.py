streaming_fingerprint_alerts: find triggers once, then read only their accounts' deposits

Symptom: The totals of a trigger's window read the triggers three times, and each time the login sequence was built again; the deposits of every account in a micro-batch were resolved, with all their columns.
Evidence: The job that judges a batch took 158 of 304 CPU seconds and wrote 407 of 516 MB of shuffle (event log, 1.8 million logins); its plan held the login sequence several times.
Fix: The triggers are found in one pass and stored; deposits are then read for their accounts only, with the needed columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2046 -> 1367 s, shuffle 5.33 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 41.05 -> 40.90 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 470 -> 252 MB; at 6 GB of input CPU 8325 -> 5258 s, shuffle 32.37 -> 23.77 GB, spill 2.76 -> 2.11 GB, read 172.89 -> 174.25 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1869 -> 1273 s, shuffle 5.21 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 40.66 -> 40.57 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -39,6 +39,7 @@ from tripwire.plans.fingerprint import (
     attach_outcomes,
     fingerprint_changes,
     fingerprint_transitions,
+    fingerprint_triggers,
     window_outcomes,
 )
 from tripwire.plans.reactivation import (
@@ -66,15 +67,13 @@ REACTIVATION_ALERT_COLUMNS = [
 
 
 def fingerprint_alert_rows(
-    logins: DataFrame, deposits: DataFrame, rules: FingerprintRules, resolved: bool = True
+    triggers: DataFrame, deposits: DataFrame, rules: FingerprintRules, resolved: bool = True
 ) -> DataFrame:
-    """Trigger-grain fingerprint alerts over the given logins.  With
-    ``resolved=False`` ``deposits`` holds raw feed rows, of which only those of
-    users with a trigger are resolved."""
-    seq = login_sequence(
-        logins.select("login_id", "user_id", "login_datetime", "iso2", "device_type"), ["iso2", "device_type"]
-    )
-    triggers = fingerprint_changes(fingerprint_transitions(seq, rules.gap_mode), rules.max_gap_hours)
+    """Trigger-grain fingerprint alerts for the given triggers (see
+    :func:`~tripwire.plans.fingerprint.fingerprint_triggers`), which should be stored,
+    as they are read three times.  With ``resolved=False`` they are stored here, and
+    ``deposits`` holds raw feed rows, of which only those of users with a trigger are
+    resolved."""
     if not resolved:
         triggers = materialize(triggers)  # read three times below
         deposits = current_deposits_of(deposits, triggers)
@@ -91,10 +90,11 @@ def fingerprint_alert_rows(
 def daily_fingerprint_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trigger-grain fingerprint alerts over the whole history, by alert date:
     the union of every daily run, computed in one pass."""
+    rules = FingerprintRules(seed=False, grain="event")
     return fingerprint_alert_rows(
-        inputs.logins(spark, base_dir),
+        fingerprint_triggers(inputs.logins(spark, base_dir), rules.gap_mode, rules.max_gap_hours),
         inputs.deposits_raw(spark, base_dir).select(*DEPOSIT_COLUMNS),
-        FingerprintRules(seed=False, grain="event"),
+        rules,
         resolved=False,
     )
 
