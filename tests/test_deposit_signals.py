@@ -1,5 +1,7 @@
 """Deposit analytics against reference SQL."""
 
+from datetime import datetime
+
 import pytest
 
 from tripwire.plans import deposit_signals as ds
@@ -17,3 +19,13 @@ NAMES = [
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference(check, name):
     check(getattr(ds, name), getattr(dss, f"{name.upper()}_SQL"), rel=1e-7)
+
+
+def test_new_devices_are_found_without_reading_logins_a_third_time(spark):
+    t = [datetime(2024, 5, 1, hour) for hour in range(6)]
+    rows = [(1, 1, t[0], "a"), (2, 1, t[1], "b"), (2, 1, t[1], "b"), (3, 1, t[2], "a"), (4, 1, t[3], None), (None, 1, t[4], "c"),
+            (5, 2, t[0], None), (6, 2, t[1], "a"), (7, None, t[0], "a"), (8, None, t[1], "b")]
+    logins = spark.createDataFrame(rows, "login_id bigint, user_id bigint, login_datetime timestamp_ntz, device_id string")
+    found = ds.new_device_logins(logins)
+    assert sorted((r.login_id, r.login_datetime, r.device_id) for r in found.collect()) == [(2, t[1], "b"), (6, t[1], "a"), (8, t[1], "b")]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2

@@ -211,13 +211,15 @@ def deposit_login_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_device_logins(logins: DataFrame) -> DataFrame:
-    """Logins, other than a user's first, whose device the user never used before."""
-    first_device = first_occurrences(logins, "device_id").select(F.col("first_login_id").alias("login_id"))
+    """(user_id, login_id, login_datetime, device_id) of the logins, other than a user's
+    first, whose device the user never used before."""
+    first_device = first_occurrences(logins, "device_id").select(
+        "user_id", F.col("first_login_id").alias("login_id"), F.col("first_at").alias("login_datetime"), F.col("value").alias("device_id")
+    )
     first_login = logins.groupBy("user_id").agg(F.min(F.struct("login_datetime", "login_id")).alias("_f")).select(
         F.col("_f.login_id").alias("login_id")
     )
-    firsts = first_device.join(first_login, "login_id", "left_anti")
-    return distinct_logins(logins).join(firsts, "login_id", "left_semi")
+    return distinct_logins(first_device.where("login_id IS NOT NULL").join(first_login, "login_id", "left_anti"))
 
 
 def new_device_high_value_deposits(

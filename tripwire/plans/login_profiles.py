@@ -70,14 +70,14 @@ def dormancy_gap_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_occurrences(logins: DataFrame, attribute: str) -> DataFrame:
-    """(user_id, value, first login_id) for each non-null value of ``attribute``;
+    """(user_id, value, first login_id and its time) for each non-null value of ``attribute``;
     the first login is the earliest by (login_datetime, login_id)."""
     first = F.min(F.struct("login_datetime", "login_id"))
     return (
         logins.where(F.col(attribute).isNotNull())
         .groupBy("user_id", F.col(attribute).alias("value"))
         .agg(first.alias("_first"))
-        .select("user_id", "value", F.col("_first.login_id").alias("first_login_id"))
+        .select("user_id", "value", F.col("_first.login_id").alias("first_login_id"), F.col("_first.login_datetime").alias("first_at"))
     )
 
 
